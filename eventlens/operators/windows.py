@@ -57,21 +57,19 @@ def cumulate_counts(df: DataFrame, keys: Sequence[str], ts_ms: str, step_ms: int
     )
 
 
-def sessions(
-    df: DataFrame, key: str, ts_ms: str, gap_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS
+def session_ids(
+    df: DataFrame, key: str, ts_ms: str, gap_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS, out: str = "session_start_ms"
 ) -> DataFrame:
-    """Gap sessions per key (batch): a row starts a session when the previous row of the
-    key is more than ``gap_ms`` earlier. Returns ``key, session_start_ms, session_end_ms
-    (last row + gap), cnt``.
+    """Tag every row with the start time of its gap session (batch): a row starts a
+    session when the previous row of the key is more than ``gap_ms`` earlier.
 
     Whether a row starts a session only depends on rows at most ``gap_ms`` before it,
     so rows are processed in time buckets with a halo of the preceding ``gap_ms``; the
     start a row belongs to is carried across buckets through a table of one row per
     key and bucket. No key is ever sorted in one task.
     """
-    if gap_ms > bucket_ms:
-        bucket_ms = gap_ms
-    d = with_time_halo(df.select(key, ts_ms), ts_ms, gap_ms, bucket_ms)
+    bucket_ms = max(bucket_ms, gap_ms)
+    d = with_time_halo(df, ts_ms, gap_ms, bucket_ms)
     w = Window.partitionBy(key, CHUNK).orderBy(ts_ms)
     prev = F.lag(ts_ms).over(w)
     d = d.withColumn("_start", F.when(~F.col(HALO) & (prev.isNull() | (F.col(ts_ms) - prev > gap_ms)), F.col(ts_ms)))
@@ -79,8 +77,20 @@ def sessions(
         "_open", F.max("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))
     )
     carry = carried_max(d, [key], CHUNK, F.col("_start"))
-    d = d.join(carry, [key, CHUNK]).withColumn("_sid", F.coalesce("_open", "_carry"))
-    return d.groupBy(key, F.col("_sid").alias("session_start_ms")).agg(
+    return (
+        d.join(carry, [key, CHUNK])
+        .withColumn(out, F.coalesce("_open", "_carry"))
+        .drop(CHUNK, HALO, "_start", "_open", "_carry")
+    )
+
+
+def sessions(
+    df: DataFrame, key: str, ts_ms: str, gap_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS
+) -> DataFrame:
+    """Gap sessions per key (batch): ``key, session_start_ms, session_end_ms (last row +
+    gap), cnt``. See :func:`session_ids`."""
+    d = session_ids(df.select(key, ts_ms), key, ts_ms, gap_ms, bucket_ms)
+    return d.groupBy(key, "session_start_ms").agg(
         (F.max(ts_ms) + gap_ms).alias("session_end_ms"), F.count(F.lit(1)).alias("cnt")
     )
 
