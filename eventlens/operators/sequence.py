@@ -55,7 +55,8 @@ def with_position(
     d = df.withColumn(b, time_bucket(ts_ms, bucket_ms))
     local = Window.partitionBy(*keys, b).orderBy(*order)
     d = d.withColumn("_lrn", F.row_number().over(local))
-    earlier = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    by_key = Window.partitionBy(*keys) if keys else Window
+    earlier = by_key.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
         df.withColumn(b, time_bucket(ts_ms, bucket_ms))
         .groupBy(*keys, b)
@@ -134,7 +135,8 @@ def carried_max(
     """Per ``(keys, bucket)``: ``_carry``, the maximum of ``value`` over the key's rows
     in strictly earlier buckets. One output row per key and bucket."""
     keys = list(keys)
-    earlier = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    by_key = Window.partitionBy(*keys) if keys else Window
+    earlier = by_key.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     return (
         df.groupBy(*keys, bucket)
         .agg(F.max(value).alias("_bmax"))
