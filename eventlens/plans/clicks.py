@@ -66,6 +66,14 @@ def render_click_record(spark: SparkSession, root: str) -> DataFrame:
     return clicks(spark, root).select("click_id", click_record("user_name", "url", "ts_ms").alias("text"))
 
 
+RENDER_CLICK_RECORD_SQL = """
+WITH c AS (SELECT DISTINCT * FROM click_events),
+f AS (SELECT *, rtrim(lpad(CAST(ts_ms % 1000 AS VARCHAR), 3, '0'), '0') AS fr FROM c)
+SELECT click_id, 'Click{user=''' || user_name || ''', url=''' || coalesce(url, 'null') || ''', timeStamp=' || strftime(epoch_ms(ts_ms), '%Y-%m-%d %H:%M:%S') || '.' || CASE WHEN fr = '' THEN '0' ELSE fr END || '}' AS text
+FROM f
+"""
+
+
 def time_formats(spark: SparkSession, root: str) -> DataFrame:
     """Event time with and without milliseconds, rendered text and 10-second bucket start."""
     return clicks(spark, root).select(
@@ -92,6 +100,14 @@ def url_string_hash(spark: SparkSession, root: str) -> DataFrame:
     return spark.sql(f"SELECT click_id, url, {name}(url) AS url_hash FROM distinct_clicks")
 
 
+URL_PARTS_SQL = """
+WITH t AS (SELECT click_id, user_name, string_split(rtrim(url, '&'), '&') AS parts
+           FROM (SELECT DISTINCT * FROM click_events) WHERE url IS NOT NULL AND rtrim(url, '&') <> '')
+SELECT click_id, user_name, CAST(i AS INTEGER) AS pos, parts[i] AS piece
+FROM t, LATERAL (SELECT unnest(generate_series(1, len(parts))) AS i)
+"""
+
+
 def url_parts(spark: SparkSession, root: str) -> DataFrame:
     """Lateral table function: one row per '&'-separated piece of each URL."""
     c = clicks(spark, root).filter(F.col("url").isNotNull())
@@ -137,6 +153,14 @@ def expand_cases(spark: SparkSession, root: str) -> DataFrame:
     return routing.expand_cases(c, cases).select("click_id", "out")
 
 
+EXPAND_CASES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM click_events),
+f AS (SELECT *, rtrim(lpad(CAST(ts_ms % 1000 AS VARCHAR), 3, '0'), '0') AS fr FROM c)
+SELECT click_id, CASE WHEN user_name = 'loadcheck.bot' THEN 'Click{user=''' || user_name || ''', url=''' || coalesce(url, 'null') || ''', timeStamp=' || strftime(epoch_ms(ts_ms), '%Y-%m-%d %H:%M:%S') || '.' || CASE WHEN fr = '' THEN '0' ELSE fr END || '}' ELSE user_name END AS out
+FROM f WHERE user_name = 'loadcheck.bot' OR url = '/checkout'
+"""
+
+
 def route_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Exclusive split (first rule wins), each route written to its own folder and read back."""
     rules = [("crawler", F.col("user_name") == CRAWLER), ("cart", F.col("url").startswith("/cart"))]
