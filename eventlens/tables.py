@@ -142,11 +142,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a folder of Parquet files of one table as a stream with its declared schema."""
+    """Read Parquet files of one table as a stream with its declared schema. ``path`` is
+    a folder, or a single ``.parquet`` file (then its folder, filtered to that name)."""
     use_utc(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if path.endswith(".parquet"):
+        folder, _, base = path.rpartition("/")
+        return reader.option("pathGlobFilter", base).parquet(folder)
     return reader.parquet(path)
 
 
