@@ -1,0 +1,57 @@
+"""Keyed event-order state for streams whose rows arrive out of event-time order.
+
+Rows are buffered per key in the group state and released in ``(ts, id)`` order
+once the watermark has passed them: rows behind the watermark are dropped by
+Spark, so every later row has a time at or after the watermark and the released
+prefix is final. Only the unreleased rows and the small tail a pattern still
+needs are kept; an event-time timeout brings a key back when the watermark
+passes its oldest buffered row.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pandas as pd
+
+NO_TIMEOUT = -1
+
+
+def merge_buffer(buffer: pd.DataFrame, rows: Iterator[pd.DataFrame], cols: list[str]) -> pd.DataFrame:
+    parts = [buffer] + [p[cols] for p in rows]
+    parts = [p for p in parts if len(p)]
+    if not parts:
+        return buffer
+    return pd.concat(parts, ignore_index=True)
+
+
+def release(buffer: pd.DataFrame, watermark_ms: int, ts: str, order: list[str]) -> tuple[pd.DataFrame, pd.DataFrame]:
+    """Split ``buffer`` into (rows strictly before the watermark in ``order``, the rest)."""
+    if watermark_ms is None or watermark_ms < 0 or buffer.empty:
+        return buffer.iloc[0:0], buffer
+    done = buffer[buffer[ts] < watermark_ms].sort_values(order, kind="stable")
+    return done.reset_index(drop=True), buffer[buffer[ts] >= watermark_ms].reset_index(drop=True)
+
+
+def frame_from_state(arrays: list, cols: list[str], dtypes: dict[str, str]) -> pd.DataFrame:
+    if not arrays or arrays[0] is None:
+        return pd.DataFrame({c: pd.Series([], dtype=dtypes[c]) for c in cols})
+    return pd.DataFrame({c: pd.Series(list(a), dtype=dtypes[c]) for c, a in zip(cols, arrays)})
+
+
+def frame_to_state(df: pd.DataFrame, cols: list[str]) -> list:
+    return [[None if (isinstance(v, float) and np.isnan(v)) else v for v in df[c].tolist()] for c in cols]
+
+
+def next_timeout(buffer: pd.DataFrame, ts: str, extra: int | None = None) -> int:
+    """Earliest moment the key needs attention again: its oldest buffered row, or ``extra``."""
+    cands = []
+    if len(buffer):
+        cands.append(int(buffer[ts].min()))
+    if extra is not None:
+        cands.append(int(extra))
+    return min(cands) if cands else NO_TIMEOUT
+
+
+StateFn = Callable[[tuple, Iterator[pd.DataFrame], object], Iterator[pd.DataFrame]]
