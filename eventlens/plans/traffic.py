@@ -104,9 +104,11 @@ def click_sessions(spark: SparkSession, root: str, gap_s: int = 5) -> DataFrame:
 
 CLICK_SESSIONS_SQL = """
 WITH c AS (SELECT DISTINCT * FROM click_events),
-f AS (SELECT user_name, ts_ms, CASE WHEN lag(ts_ms) OVER (PARTITION BY user_name ORDER BY ts_ms) IS NULL
-        OR ts_ms - lag(ts_ms) OVER (PARTITION BY user_name ORDER BY ts_ms) > 5000 THEN 1 ELSE 0 END AS st FROM c),
-g AS (SELECT user_name, ts_ms, sum(st) OVER (PARTITION BY user_name ORDER BY ts_ms
+f AS (SELECT user_name, ts_ms, click_id,
+        CASE WHEN lag(ts_ms) OVER (PARTITION BY user_name ORDER BY ts_ms, click_id) IS NULL
+        OR ts_ms - lag(ts_ms) OVER (PARTITION BY user_name ORDER BY ts_ms, click_id) > 5000 THEN 1 ELSE 0 END AS st
+      FROM c),
+g AS (SELECT user_name, ts_ms, sum(st) OVER (PARTITION BY user_name ORDER BY ts_ms, click_id
         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM f)
 SELECT user_name, epoch_ms(min(ts_ms)) AS session_start, epoch_ms(max(ts_ms) + 5000) AS session_end, count(*) AS cnt
 FROM g GROUP BY user_name, sid
