@@ -43,24 +43,32 @@ def with_position(
     ts_ms: str,
     out: str = "seq",
     bucket_ms: int = DEFAULT_BUCKET_MS,
+    distinct: bool = False,
 ) -> DataFrame:
     """Add ``out``: the 1-based position of each row within its key in ``order``.
 
     ``order`` must start with ``ts_ms`` and be a total order within a key. Rows are
     numbered inside ``(key, bucket)``; each bucket's offset is the number of the
     key's rows in earlier buckets.
+
+    With ``distinct``, repeated rows are removed first. Repeats share key and time, so
+    they meet in the same ``(key, bucket)`` partition: removing them there reuses the
+    numbering's shuffle instead of adding one (``df`` must hold a row identity).
     """
     keys = list(keys)
     b = "_b"
     d = df.withColumn(b, time_bucket(ts_ms, bucket_ms))
+    if distinct:
+        d = d.repartition(*[F.col(k) for k in keys], F.col(b)).dropDuplicates()
     local = Window.partitionBy(*keys, b).orderBy(*order)
     d = d.withColumn("_lrn", F.row_number().over(local))
     by_key = Window.partitionBy(*keys) if keys else Window
     earlier = by_key.orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
+    # The bucket sizes come from the numbered rows themselves: they are already
+    # partitioned by (key, bucket), so this needs no second scan or shuffle of them.
     offsets = (
-        df.withColumn(b, time_bucket(ts_ms, bucket_ms))
-        .groupBy(*keys, b)
-        .agg(F.count(F.lit(1)).alias("_n"))
+        d.groupBy(*keys, b)
+        .agg(F.max("_lrn").alias("_n"))
         .select(*keys, b, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
     )
     return (
@@ -80,13 +88,13 @@ def with_halo(df: DataFrame, seq: str, k: int, chunk_rows: int = DEFAULT_CHUNK_R
     if k >= chunk_rows:
         raise ValueError("chunk_rows must exceed the frame length")
     pos = F.col(seq) - 1
-    base = df.withColumn(CHUNK, (pos / chunk_rows).cast("long")).withColumn(HALO, F.lit(False))
-    halo = (
-        base.filter(F.pmod(pos, F.lit(chunk_rows)) >= chunk_rows - k)
-        .withColumn(CHUNK, F.col(CHUNK) + 1)
-        .withColumn(HALO, F.lit(True))
+    own = F.floor(pos / F.lit(chunk_rows)).cast("long")
+    tail = F.pmod(pos, F.lit(chunk_rows)) >= chunk_rows - k
+    # One pass: a row in the last k of its chunk is emitted a second time for the next chunk.
+    d = df.withColumn("_own", own).withColumn(
+        CHUNK, F.explode(F.when(tail, F.array(F.col("_own"), F.col("_own") + 1)).otherwise(F.array(F.col("_own"))))
     )
-    return base.unionByName(halo)
+    return d.withColumn(HALO, F.col(CHUNK) != F.col("_own")).drop("_own")
 
 
 def chunk_window(keys: Sequence[str], seq: str):
@@ -101,29 +109,19 @@ def with_time_halo(df: DataFrame, ts_ms: str, span_ms: int, bucket_ms: int = DEF
     """Add ``_chunk`` (time bucket) and ``_halo``; each row is also copied into every
     later bucket whose start lies within ``span_ms`` after it, so a frame of
     ``[t - span_ms, t]`` is complete inside the row's bucket."""
-    b = time_bucket(ts_ms, bucket_ms)
-    base = df.withColumn(CHUNK, b).withColumn(HALO, F.lit(False))
     last = time_bucket(F.col(ts_ms) + span_ms, bucket_ms)
-    halo = (
-        base.filter(last > F.col(CHUNK))
-        .withColumn(CHUNK, F.explode(F.sequence(F.col(CHUNK) + 1, last)))
-        .withColumn(HALO, F.lit(True))
-    )
-    return base.unionByName(halo)
+    d = df.withColumn("_own", time_bucket(ts_ms, bucket_ms))
+    d = d.withColumn(CHUNK, F.explode(F.sequence(F.col("_own"), last)))
+    return d.withColumn(HALO, F.col(CHUNK) != F.col("_own")).drop("_own")
 
 
 def with_time_halo_ahead(df: DataFrame, ts_ms: str, span_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Like :func:`with_time_halo` but for frames looking forward: each row is also
     copied into every earlier bucket whose end lies within ``span_ms`` before it."""
-    b = time_bucket(ts_ms, bucket_ms)
-    base = df.withColumn(CHUNK, b).withColumn(HALO, F.lit(False))
     first = time_bucket(F.col(ts_ms) - span_ms, bucket_ms)
-    halo = (
-        base.filter(first < F.col(CHUNK))
-        .withColumn(CHUNK, F.explode(F.sequence(first, F.col(CHUNK) - 1)))
-        .withColumn(HALO, F.lit(True))
-    )
-    return base.unionByName(halo)
+    d = df.withColumn("_own", time_bucket(ts_ms, bucket_ms))
+    d = d.withColumn(CHUNK, F.explode(F.sequence(first, F.col("_own"))))
+    return d.withColumn(HALO, F.col(CHUNK) != F.col("_own")).drop("_own")
 
 
 def carried_max(

@@ -25,14 +25,15 @@ from eventlens.operators.sequence import (
     with_time_halo,
 )
 from eventlens.operators.windows import session_ids
-from eventlens.tables import clicks
+from eventlens.tables import clicks, read_table
 
 ORDER = ["ts_ms", "click_id"]
 
 
 def _numbered(spark: SparkSession, root: str, cols: list[str]) -> DataFrame:
-    c = clicks(spark, root).select(*cols)
-    return with_position(c, ["user_name"], ORDER, "ts_ms", out="seq")
+    """Distinct clicks (``cols`` include ``click_id``) numbered per user in event order."""
+    c = read_table(spark, root, "click_events").select(*cols)
+    return with_position(c, ["user_name"], ORDER, "ts_ms", out="seq", distinct=True)
 
 
 def running_user_profile(
