@@ -317,8 +317,8 @@ FROM (SELECT DISTINCT * FROM click_events) ORDER BY ts_ms, click_id LIMIT 2
 
 def number_user_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Number each user's clicks in (time, id) order, 1, 2, ... without gaps."""
-    c = clicks(spark, root).select("click_id", "user_name", "ts_ms")
-    return with_position(c, ["user_name"], ["ts_ms", "click_id"], "ts_ms", out="row_num").select(
+    c = read_table(spark, root, "click_events").select("click_id", "user_name", "ts_ms")
+    return with_position(c, ["user_name"], ["ts_ms", "click_id"], "ts_ms", out="row_num", distinct=True).select(
         "click_id", "user_name", "row_num"
     )
 

@@ -22,13 +22,14 @@ from eventlens.tables import logins, read_table
 
 
 def match_consecutive(
-    df: DataFrame, key: str, order: list[str], ts_ms: str, flag: str, steps: int, chunk_rows: int = DEFAULT_CHUNK_ROWS
+    df: DataFrame, key: str, order: list[str], ts_ms: str, flag: str, steps: int, chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    distinct: bool = False,
 ) -> DataFrame:
     """Every run of ``steps`` adjacent rows of a key (in ``order``) whose ``flag`` is
     true; matches may overlap. Each match is reported on its last row, with
     ``_rows``: the matched rows' ``seq``, ``id`` (``order[-1]``) and ``t`` (``ts_ms``),
-    oldest first."""
-    d = with_halo(with_position(df, [key], order, ts_ms), "seq", steps - 1, chunk_rows)
+    oldest first. With ``distinct``, repeated rows are removed on the way in."""
+    d = with_halo(with_position(df, [key], order, ts_ms, distinct=distinct), "seq", steps - 1, chunk_rows)
     w = chunk_window([key], "seq")
     frame = w.rowsBetween(-(steps - 1), 0)
     d = d.withColumn("_n", F.count(F.when(F.col(flag), 1)).over(frame)).withColumn(
@@ -39,9 +40,9 @@ def match_consecutive(
 
 def consecutive_login_failures(spark: SparkSession, root: str, steps: int = 3) -> DataFrame:
     """Three directly consecutive failed logins of a user, in event-time order."""
-    lg = logins(spark, root).select("login_id", "user_name", "ts_ms", (folded_status("status") == "fail").alias("_fail"))
-    lg = lg.withColumn("_fail", F.coalesce("_fail", F.lit(False)))
-    m = match_consecutive(lg, "user_name", ["ts_ms", "login_id"], "ts_ms", "_fail", steps)
+    raw = read_table(spark, root, "login_events")
+    lg = raw.select("login_id", "user_name", "ts_ms", F.coalesce(folded_status("status") == "fail", F.lit(False)).alias("_fail"))
+    m = match_consecutive(lg, "user_name", ["ts_ms", "login_id"], "ts_ms", "_fail", steps, distinct=True)
     return m.select(
         "user_name",
         F.col("_rows")[0]["id"].alias("first_login_id"),
