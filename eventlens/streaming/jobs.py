@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import folded_status
-from eventlens.operators.windows import pv_uv, seconds, top_n
+from eventlens.operators.windows import seconds, top_n
 from eventlens.plans.text import word_count
 from eventlens.streaming import keyed
 from eventlens.streaming.runner import run_foreach_batch, run_to_files
@@ -61,9 +61,9 @@ def window_pv_uv(clicks: DataFrame, out: str, checkpoint: str, size_s: int = 10)
     per_user = c.groupBy(F.window("ts", seconds(size_s)).alias("w"), "user_name").agg(F.count(F.lit(1)).alias("n"))
 
     def finish(batch: DataFrame, batch_id: int) -> None:
-        b = batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "user_name",
-                         F.explode(F.array_repeat(F.lit(1), F.col("n").cast("int"))).alias("_one"))
-        write_batch(pv_uv(b, ["window_start", "window_end"], "user_name"), batch_id, out)
+        b = batch.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).agg(
+            F.sum("n").alias("pv"), F.count(F.lit(1)).alias("uv"))
+        write_batch(b, batch_id, out)
 
     run_foreach_batch(per_user, finish, checkpoint)
 
