@@ -62,11 +62,19 @@ def declare_event_table(
     return t
 
 
-def merge_new_rows(spark: SparkSession, rows: DataFrame, table: str, key: str, partition_col: str) -> None:
+def merge_new_rows(
+    spark: SparkSession, rows: DataFrame, table: str, key: str, partition_col: str, writers_per_partition: int = 8,
+    max_rows_per_file: int = 5_000_000,
+) -> None:
     """Append to the Parquet table at ``table`` (partitioned by ``partition_col``) the
     rows whose ``key`` it does not hold yet. Only the partitions present in ``rows``
     are read to find existing keys, so re-running on the same or overlapping input
-    appends nothing twice. ``key`` must determine ``partition_col``."""
+    (also after a run that failed half-way) appends nothing twice. ``key`` must
+    determine ``partition_col``.
+
+    Each table partition is written by up to ``writers_per_partition`` tasks, chosen
+    by a hash of the key, so one busy day never lands in a single task; files are cut
+    at ``max_rows_per_file`` rows."""
     fresh = rows.dropDuplicates([key])
     try:
         existing = spark.read.parquet(table)
@@ -76,7 +84,9 @@ def merge_new_rows(spark: SparkSession, rows: DataFrame, table: str, key: str, p
         parts = fresh.select(partition_col).distinct()
         have = existing.join(parts, partition_col, "left_semi").select(key)
         fresh = fresh.join(have, key, "left_anti")
-    fresh.repartition(partition_col).write.mode("append").partitionBy(partition_col).parquet(table)
+    spread = F.pmod(F.xxhash64(F.col(key)), F.lit(writers_per_partition))
+    (fresh.repartition(F.col(partition_col), spread).write.mode("append")
+     .option("maxRecordsPerFile", str(max_rows_per_file)).partitionBy(partition_col).parquet(table))
 
 
 def write_rolling_text(stream: DataFrame, path: str, checkpoint: str, max_rows: int, timeout_s: float = 900) -> None:
