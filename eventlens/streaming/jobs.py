@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,12 +123,18 @@ def _consecutive_failures():
         buf = keyed.merge_buffer(buf, rows, _LOGIN_COLS)
         done, buf = keyed.release(buf, state.getCurrentWatermarkMs(), "ts_ms", ["ts_ms", "login_id"])
         seq = pd.concat([tail, done], ignore_index=True)
-        out = []
         fails = seq["fail"].to_numpy(dtype=bool)
-        for i in range(max(steps - 1, len(tail)), len(seq)):
-            if fails[i - steps + 1: i + 1].all():
-                out.append((key[0], int(seq["login_id"].iat[i - 2]), int(seq["ts_ms"].iat[i - 2]),
-                            int(seq["ts_ms"].iat[i - 1]), int(seq["ts_ms"].iat[i])))
+        ts = seq["ts_ms"].to_numpy(dtype=np.int64)
+        ids = seq["login_id"].to_numpy(dtype=np.int64)
+        # Matches end at i >= steps - 1 with all of fails[i - steps + 1 .. i]; those ending
+        # inside the carried tail were reported by an earlier call.
+        ends = np.arange(max(steps - 1, len(tail)), len(seq))
+        ok = np.ones(len(ends), dtype=bool)
+        for back in range(steps):
+            ok &= fails[ends - back]
+        ends = ends[ok]
+        out = list(zip([key[0]] * len(ends), ids[ends - 2].tolist(), ts[ends - 2].tolist(),
+                       ts[ends - 1].tolist(), ts[ends].tolist()))
         tail = seq.iloc[max(0, len(seq) - (steps - 1)):]
         if len(buf) or len(tail):
             state.update(tuple(keyed.frame_to_state(buf, _LOGIN_COLS) + keyed.frame_to_state(tail, _LOGIN_COLS)))
