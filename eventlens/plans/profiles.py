@@ -24,7 +24,7 @@ from eventlens.operators.sequence import (
     with_position,
     with_time_halo,
 )
-from eventlens.operators.windows import session_ids
+from eventlens.operators.timers import timer_chain_reports
 from eventlens.tables import clicks, read_table
 
 ORDER = ["ts_ms", "click_id"]
@@ -214,89 +214,16 @@ UNION ALL SELECT user_name, k, '+U', k FROM n WHERE k > 1
 """
 
 
-def _deadline_chains(wait_ms: int):
-    """Arrow-batch function over rows sorted by (user, burst, time): the timer chain of
-    every burst. All bursts of a batch advance together, one vectorized step per
-    firing, so the Python work is a handful of numpy calls per round of timers."""
-
-    span = 1 << 42  # per-burst key space; one week of milliseconds is far below it
-
-    def chains(pdf: pd.DataFrame) -> pd.DataFrame:
-        t = pdf["ts_ms"].to_numpy(dtype=np.int64)
-        user = pdf["user_name"].to_numpy(dtype=object)
-        burst = pdf["_burst"].to_numpy(dtype=np.int64)
-        change = np.ones(len(t), dtype=bool)
-        change[1:] = (user[1:] != user[:-1]) | (burst[1:] != burst[:-1])
-        gstart = np.flatnonzero(change)
-        gend = np.append(gstart[1:], len(t))
-        gid = np.cumsum(change) - 1
-        base = t.min()
-        key = gid.astype(np.int64) * span + (t - base)
-        cur = gstart.copy()
-        active = np.ones(len(gstart), dtype=bool)
-        out_g, out_d, out_n = [], [], []
-        while active.any():
-            ga = np.flatnonzero(active)
-            d = t[cur[ga]] + wait_ms
-            j = np.searchsorted(key, ga.astype(np.int64) * span + (d - base), side="right")
-            out_g.append(ga)
-            out_d.append(d)
-            out_n.append(j - gstart[ga])
-            cur[ga] = j
-            active[ga] = j < gend[ga]
-        g = np.concatenate(out_g)
-        return pd.DataFrame(
-            {
-                "user_name": user[gstart[g]],
-                "_burst": burst[gstart[g]],
-                "report_ms": np.concatenate(out_d),
-                "_in_burst": np.concatenate(out_n),
-            }
-        )
-
-    def run(batches):
-        held = None
-        for pdf in batches:
-            if held is not None:
-                pdf = pd.concat([held, pdf], ignore_index=True)
-            if pdf.empty:
-                continue
-            # The last burst may continue in the next batch: hold it back.
-            last = (pdf["user_name"] == pdf["user_name"].iloc[-1]) & (pdf["_burst"] == pdf["_burst"].iloc[-1])
-            held = pdf[last]
-            done = pdf[~last].reset_index(drop=True)
-            if len(done):
-                yield chains(done)
-        if held is not None and len(held):
-            yield chains(held.reset_index(drop=True))
-
-    return run
-
-
-def periodic_pv_report(spark: SparkSession, root: str, wait_ms: int = 10_000) -> DataFrame:
+def periodic_pv_report(
+    spark: SparkSession, root: str, wait_ms: int = 10_000, chunk_rows: int = DEFAULT_CHUNK_ROWS
+) -> DataFrame:
     """A click arms a ``wait_ms`` timer when none is pending; each firing reports the
-    user's all-time clicks up to the deadline.
-
-    A gap longer than ``wait_ms`` always lets the pending timer fire first, so every
-    such gap restarts the chain and bursts (rows split at those gaps) are independent.
-    Bursts are co-located and sorted, their timer chains computed in Arrow batches,
-    and the clicks of the user's earlier bursts come from a running sum over the
-    per-burst counts (one row per burst).
-    """
-    c = clicks(spark, root).select("user_name", "ts_ms")
-    tagged = session_ids(c, "user_name", "ts_ms", wait_ms, out="_burst")
-    per_burst = tagged.groupBy("user_name", "_burst").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("user_name").orderBy("_burst").rowsBetween(Window.unboundedPreceding, -1)
-    per_burst = per_burst.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    fired = (
-        tagged.repartition("user_name", "_burst")
-        .sortWithinPartitions("user_name", "_burst", "ts_ms")
-        .mapInPandas(_deadline_chains(wait_ms), "user_name string, _burst long, report_ms long, _in_burst long")
-    )
-    reports = fired.join(per_burst, ["user_name", "_burst"])
-    return reports.select(
-        "user_name", event_time("report_ms").alias("report_time"), (F.col("_before") + F.col("_in_burst")).alias("pv")
-    )
+    user's all-time clicks up to the deadline. The timer chain of every user is
+    followed chunk by chunk (see :func:`timer_chain_reports`), so a user who never
+    pauses is spread over many tasks like any other."""
+    n = _numbered(spark, root, ["click_id", "user_name", "ts_ms"])
+    r = timer_chain_reports(n, "user_name", "ts_ms", "seq", wait_ms, chunk_rows)
+    return r.select("user_name", event_time("report_ms").alias("report_time"), "pv")
 
 
 PERIODIC_PV_REPORT_SQL = """

@@ -46,3 +46,12 @@ def test_small_scale(spark, fn, sql, job):
 @pytest.mark.parametrize("fn,sql,job", JOBS)
 def test_odd_rows(spark, odd_root, fn, sql, job):
     assert_same(fn(spark, odd_root), sql, odd_root, allow_empty=True)
+
+
+@pytest.mark.parametrize("chunk_rows", [3, 17])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_timer_chains_across_many_chunks(spark, scale, chunk_rows):
+    """Tiny chunks force every user's timer chain through the chunk links and the
+    pointer-doubling rounds; the reports must not change."""
+    root = data_root(scale)
+    assert_same(profiles.periodic_pv_report(spark, root, chunk_rows=chunk_rows), profiles.PERIODIC_PV_REPORT_SQL, root)
