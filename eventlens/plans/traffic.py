@@ -115,6 +115,34 @@ FROM g GROUP BY user_name, sid
 """
 
 
+def landing_page_bounces(spark: SparkSession, root: str, gap_s: int = 5) -> DataFrame:
+    """Per landing URL (the first URL of a gap session): sessions that started there
+    and bounces among them (sessions of a single click). The session a click belongs
+    to comes from :func:`session_ids`, so a busy user is never sorted in one task."""
+    c = clicks(spark, root).select("click_id", "user_name", "url", "ts_ms")
+    s = W.session_ids(c, "user_name", "ts_ms", gap_s * 1000)
+    per_session = s.groupBy("user_name", "session_start_ms").agg(
+        F.min(F.struct("ts_ms", "click_id", "url"))["url"].alias("landing_url"), F.count(F.lit(1)).alias("n")
+    )
+    return per_session.groupBy("landing_url").agg(
+        F.count(F.lit(1)).alias("sessions"), F.count(F.when(F.col("n") == 1, 1)).alias("bounces")
+    )
+
+
+LANDING_PAGE_BOUNCES_SQL = """
+WITH c AS (SELECT DISTINCT * FROM click_events),
+f AS (SELECT user_name, url, ts_ms, click_id,
+        CASE WHEN lag(ts_ms) OVER (PARTITION BY user_name ORDER BY ts_ms, click_id) IS NULL
+        OR ts_ms - lag(ts_ms) OVER (PARTITION BY user_name ORDER BY ts_ms, click_id) > 5000 THEN 1 ELSE 0 END AS st
+      FROM c),
+g AS (SELECT *, sum(st) OVER (PARTITION BY user_name ORDER BY ts_ms, click_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid FROM f),
+s AS (SELECT user_name, sid, count(*) AS n,
+             max(CASE WHEN st = 1 THEN url END) AS landing_url FROM g GROUP BY 1, 2)
+SELECT landing_url, count(*) AS sessions, count(CASE WHEN n = 1 THEN 1 END) AS bounces FROM s GROUP BY 1
+"""
+
+
 def trending_urls(spark: SparkSession, root: str, size_s: int = 10, slide_s: int = 5, n: int = 2) -> DataFrame:
     """Top ``n`` URLs by clicks in every sliding window; ties by URL.
 
