@@ -43,9 +43,12 @@ def running_user_profile(
     URLs of the last ``recent`` clicks (oldest first, null URLs kept)."""
     d = with_halo(_numbered(spark, root, ["click_id", "user_name", "url", "ts_ms"]), "seq", recent - 1, chunk_rows)
     w = chunk_window(["user_name"], "seq")
-    frame = w.rowsBetween(-(recent - 1), 0)
+    # The last ``recent`` URLs oldest first, null URLs kept; a user's first clicks have
+    # fewer predecessors, so the array is cut to the ones that exist.
+    lags = [F.lag("url", k).over(w) for k in range(recent - 1, 0, -1)] + [F.col("url")]
+    start = F.greatest(F.lit(1), F.lit(recent) - F.col("seq") + 1).cast("int")
     d = d.withColumn("prev_ms", F.lag("ts_ms").over(w)).withColumn(
-        "_recent", F.collect_list(F.struct("seq", "url")).over(frame)
+        "_recent", F.slice(F.array(*lags), start, F.least(F.col("seq"), F.lit(recent)).cast("int"))
     )
     return drop_halo(d).select(
         "click_id",
@@ -53,7 +56,7 @@ def running_user_profile(
         event_time("ts_ms").alias("ts"),
         F.col("seq").alias("n_so_far"),
         event_time("prev_ms").alias("prev_ts"),
-        F.transform(F.array_sort("_recent"), lambda e: e["url"]).alias("recent_urls"),
+        F.col("_recent").alias("recent_urls"),
     )
 
 

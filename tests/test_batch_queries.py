@@ -55,3 +55,12 @@ def test_timer_chains_across_many_chunks(spark, scale, chunk_rows):
     pointer-doubling rounds; the reports must not change."""
     root = data_root(scale)
     assert_same(profiles.periodic_pv_report(spark, root, chunk_rows=chunk_rows), profiles.PERIODIC_PV_REPORT_SQL, root)
+
+
+@pytest.mark.parametrize("job", ["running_user_profile", "moving_avg_rows"])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_row_frames_across_small_chunks(spark, scale, job):
+    """Chunks of five rows make nearly every frame reach into the previous chunk's halo."""
+    root = data_root(scale)
+    sql = getattr(profiles, job.upper() + "_SQL")
+    assert_same(getattr(profiles, job)(spark, root, chunk_rows=5), sql, root)
