@@ -58,7 +58,8 @@ def cumulate_counts(df: DataFrame, keys: Sequence[str], ts_ms: str, step_ms: int
 
 
 def session_ids(
-    df: DataFrame, key: str, ts_ms: str, gap_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS, out: str = "session_start_ms"
+    df: DataFrame, key: str, ts_ms: str, gap_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS, out: str = "session_start_ms",
+    distinct: bool = False,
 ) -> DataFrame:
     """Tag every row with the start time of its gap session (batch): a row starts a
     session when the previous row of the key is more than ``gap_ms`` earlier.
@@ -67,9 +68,14 @@ def session_ids(
     so rows are processed in time buckets with a halo of the preceding ``gap_ms``; the
     start a row belongs to is carried across buckets through a table of one row per
     key and bucket. No key is ever sorted in one task.
+
+    With ``distinct``, repeated rows (``df`` must hold a row identity) are removed
+    inside the (key, bucket) partitions the session window needs anyway.
     """
     bucket_ms = max(bucket_ms, gap_ms)
     d = with_time_halo(df, ts_ms, gap_ms, bucket_ms)
+    if distinct:
+        d = d.repartition(F.col(key), F.col(CHUNK)).dropDuplicates()
     w = Window.partitionBy(key, CHUNK).orderBy(ts_ms)
     prev = F.lag(ts_ms).over(w)
     d = d.withColumn("_start", F.when(~F.col(HALO) & (prev.isNull() | (F.col(ts_ms) - prev > gap_ms)), F.col(ts_ms)))
@@ -85,11 +91,12 @@ def session_ids(
 
 
 def sessions(
-    df: DataFrame, key: str, ts_ms: str, gap_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS
+    df: DataFrame, key: str, ts_ms: str, gap_ms: int, bucket_ms: int = DEFAULT_BUCKET_MS, distinct: bool = False
 ) -> DataFrame:
     """Gap sessions per key (batch): ``key, session_start_ms, session_end_ms (last row +
-    gap), cnt``. See :func:`session_ids`."""
-    d = session_ids(df.select(key, ts_ms), key, ts_ms, gap_ms, bucket_ms)
+    gap), cnt``. See :func:`session_ids`; with ``distinct``, ``df`` keeps its identity
+    columns and repeats are removed on the way."""
+    d = session_ids(df if distinct else df.select(key, ts_ms), key, ts_ms, gap_ms, bucket_ms, distinct=distinct)
     return d.groupBy(key, "session_start_ms").agg(
         (F.max(ts_ms) + gap_ms).alias("session_end_ms"), F.count(F.lit(1)).alias("cnt")
     )

@@ -93,7 +93,8 @@ SELECT user_name, epoch_ms(ws) AS window_start, epoch_ms(we) AS window_end, coun
 
 def click_sessions(spark: SparkSession, root: str, gap_s: int = 5) -> DataFrame:
     """Per-user sessions split at gaps longer than ``gap_s``; bounds and click counts."""
-    s = W.sessions(clicks(spark, root), "user_name", "ts_ms", gap_s * 1000)
+    raw = read_table(spark, root, "click_events").select("click_id", "user_name", "ts_ms")
+    s = W.sessions(raw, "user_name", "ts_ms", gap_s * 1000, distinct=True)
     return s.select(
         "user_name",
         event_time("session_start_ms").alias("session_start"),
