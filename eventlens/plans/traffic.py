@@ -120,8 +120,8 @@ def landing_page_bounces(spark: SparkSession, root: str, gap_s: int = 5) -> Data
     """Per landing URL (the first URL of a gap session): sessions that started there
     and bounces among them (sessions of a single click). The session a click belongs
     to comes from :func:`session_ids`, so a busy user is never sorted in one task."""
-    c = clicks(spark, root).select("click_id", "user_name", "url", "ts_ms")
-    s = W.session_ids(c, "user_name", "ts_ms", gap_s * 1000)
+    c = read_table(spark, root, "click_events").select("click_id", "user_name", "url", "ts_ms")
+    s = W.session_ids(c, "user_name", "ts_ms", gap_s * 1000, distinct=True)
     per_session = s.groupBy("user_name", "session_start_ms").agg(
         F.min(F.struct("ts_ms", "click_id", "url"))["url"].alias("landing_url"), F.count(F.lit(1)).alias("n")
     )
