@@ -136,7 +136,7 @@ def click_gap_stats(spark: SparkSession, root: str, every: int = 5) -> DataFrame
     """At clicks 1, 1 + every, 1 + 2 every, ... of a user: count, elapsed time since the
     first click, that time divided by the count, and the true mean gap."""
     d = _numbered(spark, root, ["click_id", "user_name", "ts_ms"])
-    first = clicks(spark, root).groupBy("user_name").agg(F.min("ts_ms").alias("_first"))
+    first = d.filter(F.col("seq") == 1).select("user_name", F.col("ts_ms").alias("_first"))
     picked = d.filter(F.pmod(F.col("seq") - 1, F.lit(every)) == 0).join(first, "user_name")
     picked = picked.withColumn("total_gap_ms", F.col("ts_ms") - F.col("_first"))
     return picked.select(
