@@ -114,8 +114,9 @@ def moving_avg_range(spark: SparkSession, root: str, span_ms: int = 3000) -> Dat
     """Integer mean event time of the user's clicks within ``span_ms`` up to each click,
     equal times included. Time buckets with a halo of ``span_ms`` keep a busy user
     spread over many tasks."""
-    c = clicks(spark, root).select("click_id", "user_name", "ts_ms")
-    d = with_time_halo(c, "ts_ms", span_ms)
+    c = read_table(spark, root, "click_events").select("click_id", "user_name", "ts_ms")
+    # Repeated clicks are removed inside the (user, bucket) partitions the frame needs.
+    d = with_time_halo(c, "ts_ms", span_ms).repartition("user_name", CHUNK).dropDuplicates()
     frame = Window.partitionBy("user_name", CHUNK).orderBy("ts_ms").rangeBetween(-span_ms, 0)
     d = d.withColumn("frame_rows", F.count(F.lit(1)).over(frame)).withColumn("_sum", F.sum("ts_ms").over(frame))
     return d.filter(~F.col(HALO)).select(
