@@ -25,7 +25,7 @@ from eventlens.operators.sequence import (
     with_time_halo,
 )
 from eventlens.operators.timers import timer_chain_reports
-from eventlens.tables import clicks, read_table
+from eventlens.tables import read_table
 
 ORDER = ["ts_ms", "click_id"]
 
@@ -247,8 +247,8 @@ FROM d JOIN c ON c.user_name = d.user_name AND c.ts_ms <= d.dl GROUP BY d.user_n
 
 def watermark_lag(spark: SparkSession, root: str, delay_ms: int = 10_000) -> DataFrame:
     """Each click's event time beside the watermark in force when it arrived."""
-    c = clicks(spark, root).select("click_id", "user_name", "ts_ms", "arrival_ms")
-    d = arrival_watermark(c, "ts_ms", ["arrival_ms", "click_id"], delay_ms)
+    c = read_table(spark, root, "click_events").select("click_id", "user_name", "ts_ms", "arrival_ms")
+    d = arrival_watermark(c, "ts_ms", ["arrival_ms", "click_id"], delay_ms, distinct=True)
     return d.select(
         "click_id",
         "user_name",
@@ -270,8 +270,8 @@ FROM w
 def late_click_split(spark: SparkSession, root: str, size_ms: int = 10_000, grace_ms: int = 5_000) -> DataFrame:
     """Each click as on time, late but still counted, or diverted, for tumbling windows
     with allowed lateness, against the watermark in force on arrival (no delay)."""
-    c = clicks(spark, root).select("click_id", "user_name", "ts_ms", "arrival_ms")
-    d = split_late(c, "ts_ms", ["arrival_ms", "click_id"], size_ms, grace_ms)
+    c = read_table(spark, root, "click_events").select("click_id", "user_name", "ts_ms", "arrival_ms")
+    d = split_late(c, "ts_ms", ["arrival_ms", "click_id"], size_ms, grace_ms, distinct=True)
     return d.select(
         "click_id", "user_name", event_time("ts_ms").alias("ts"), event_time("window_end_ms").alias("window_end"), "tier"
     )
