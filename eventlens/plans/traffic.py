@@ -10,13 +10,20 @@ from eventlens.operators import windows as W
 from eventlens.tables import clicks, read_table
 
 
-def _clicks_ts(spark: SparkSession, root: str) -> DataFrame:
-    return clicks(spark, root).withColumn("ts", event_time("ts_ms"))
+def _clicks_ts(spark: SparkSession, root: str, *cols: str) -> DataFrame:
+    """Distinct clicks with an event-time column ``ts``. Given the columns a job needs,
+    only those are read, and copies (whole-row repeats) are removed by a hash
+    aggregate over them instead of a sort by click id."""
+    if cols:
+        c = read_table(spark, root, "click_events").select("click_id", *cols).dropDuplicates()
+    else:
+        c = clicks(spark, root)
+    return c.withColumn("ts", event_time("ts_ms"))
 
 
 def window_pv_uv(spark: SparkSession, root: str, size_s: int = 10) -> DataFrame:
     """Page views and unique visitors per tumbling window, with bounds."""
-    c = W.windowed(_clicks_ts(spark, root), "ts", size_s)
+    c = W.windowed(_clicks_ts(spark, root, "user_name", "ts_ms"), "ts", size_s)
     return W.pv_uv(c, ["window_start", "window_end"], "user_name")
 
 
@@ -55,7 +62,7 @@ FROM (SELECT DISTINCT * FROM click_events) GROUP BY 1, 2
 
 def user_window_counts(spark: SparkSession, root: str, size_s: int = 5) -> DataFrame:
     """Clicks per user in tumbling windows."""
-    return W.window_counts(_clicks_ts(spark, root), ["user_name"], "ts", size_s)
+    return W.window_counts(_clicks_ts(spark, root, "user_name", "ts_ms"), ["user_name"], "ts", size_s)
 
 
 USER_WINDOW_COUNTS_SQL = """
@@ -67,7 +74,7 @@ FROM (SELECT DISTINCT * FROM click_events) GROUP BY 1, 2, 3
 
 def hop_counts(spark: SparkSession, root: str, size_s: int = 10, slide_s: int = 5) -> DataFrame:
     """Clicks per user in hopping windows (each click lies in size/slide windows)."""
-    return W.window_counts(_clicks_ts(spark, root), ["user_name"], "ts", size_s, slide_s)
+    return W.window_counts(_clicks_ts(spark, root, "user_name", "ts_ms"), ["user_name"], "ts", size_s, slide_s)
 
 
 HOP_COUNTS_SQL = """
@@ -150,7 +157,7 @@ def trending_urls(spark: SparkSession, root: str, size_s: int = 10, slide_s: int
     Counting first and ranking the small count table second keeps the rank off the
     raw events; the rank filter becomes a per-partition limit before its shuffle.
     """
-    c = _clicks_ts(spark, root).filter(F.col("url").isNotNull())
+    c = _clicks_ts(spark, root, "url", "ts_ms").filter(F.col("url").isNotNull())
     counts = W.window_counts(c, ["url"], "ts", size_s, slide_s)
     top = W.top_n(counts, ["window_start"], [F.col("cnt").desc(), F.col("url")], n)
     return top.select("window_start", "window_end", "url", "cnt", "rank")
