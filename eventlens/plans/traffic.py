@@ -206,7 +206,7 @@ FROM r WHERE rk <= 2
 
 def url_frequency_maps(spark: SparkSession, root: str, size_s: int = 10, slide_s: int = 5) -> DataFrame:
     """Per sliding window, a map from URL to its clicks, and the number of entries."""
-    c = _clicks_ts(spark, root).filter(F.col("url").isNotNull())
+    c = _clicks_ts(spark, root, "url", "ts_ms").filter(F.col("url").isNotNull())
     counts = W.window_counts(c, ["url"], "ts", size_s, slide_s)
     return counts.groupBy("window_start", "window_end").agg(
         F.map_from_entries(F.collect_list(F.struct("url", "cnt"))).alias("url_counts"),
@@ -226,7 +226,7 @@ FROM n GROUP BY s
 
 def window_event_lists(spark: SparkSession, root: str, size_s: int = 10) -> DataFrame:
     """Every click of each tumbling window, in (time, id) order, as one list per window."""
-    c = W.windowed(_clicks_ts(spark, root), "ts", size_s)
+    c = W.windowed(_clicks_ts(spark, root, "user_name", "url", "ts_ms"), "ts", size_s)
     lists = c.groupBy("window_start", "window_end").agg(
         F.count(F.lit(1)).alias("cnt"),
         F.sort_array(F.collect_list(F.struct("ts", "click_id", "user_name", "url"))).alias("_e"),
@@ -254,7 +254,7 @@ def cumulative_user_counts(spark: SparkSession, root: str, size_s: int = 10) ->
     The running total runs over the per-user window table, whose size per user is
     bounded by the number of windows in the time span, not by the user's clicks.
     """
-    per = W.window_counts(_clicks_ts(spark, root), ["user_name"], "ts", size_s).withColumnRenamed("cnt", "window_cnt")
+    per = W.window_counts(_clicks_ts(spark, root, "user_name", "ts_ms"), ["user_name"], "ts", size_s).withColumnRenamed("cnt", "window_cnt")
     so_far = Window.partitionBy("user_name").orderBy("window_start").rowsBetween(Window.unboundedPreceding, 0)
     return per.withColumn("total_cnt", F.sum("window_cnt").over(so_far))
 
@@ -272,7 +272,7 @@ def early_window_counts(spark: SparkSession, root: str, size_s: int = 10, every:
     """Early counts at every ``every``-th click of a window, then the final count.
     The k-th click of a window exists exactly when the total reaches k, so the rows
     follow from each window's total alone."""
-    totals = W.window_counts(_clicks_ts(spark, root), [], "ts", size_s).withColumnRenamed("cnt", "total")
+    totals = W.window_counts(_clicks_ts(spark, root, "ts_ms"), [], "ts", size_s).withColumnRenamed("cnt", "total")
     early = F.when(F.col("total") > every, F.sequence(F.lit(every).cast("long"), F.col("total") - 1, F.lit(every).cast("long"))).otherwise(
         F.array().cast("array<bigint>")
     )
@@ -297,7 +297,7 @@ SELECT epoch_ms(s), epoch_ms(s + 10000), total, true FROM t
 
 def trimmed_window_counts(spark: SparkSession, root: str, size_s: int = 10, keep: int = 3) -> DataFrame:
     """Evicting window: per user and window, aggregate only the last ``keep`` clicks."""
-    c = W.windowed(_clicks_ts(spark, root), "ts", size_s)
+    c = W.windowed(_clicks_ts(spark, root, "user_name", "url", "ts_ms"), "ts", size_s)
     part = Window.partitionBy("user_name", "window_start")
     latest = Window.partitionBy("user_name", "window_start").orderBy(F.col("ts_ms").desc(), F.col("click_id").desc())
     kept = c.withColumn("_all", F.count(F.lit(1)).over(part)).withColumn("_r", F.row_number().over(latest)).filter(
