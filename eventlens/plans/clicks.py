@@ -132,7 +132,7 @@ def _url_length_teardown(ctx: dict) -> None:
 
 def url_lengths(spark: SparkSession, root: str) -> DataFrame:
     """URL length in code points from a partition-wise Arrow map with per-task setup/teardown."""
-    c = clicks(spark, root).select("click_id", "url")
+    c = clicks(spark, root, "click_id", "url")
     return routing.map_batches(
         c, _url_length_batch, "click_id long, url_len int", _url_length_setup, _url_length_teardown
     )
@@ -164,7 +164,7 @@ FROM f WHERE user_name = 'loadcheck.bot' OR url = '/checkout'
 def route_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Exclusive split (first rule wins), each route written to its own folder and read back."""
     rules = [("crawler", F.col("user_name") == CRAWLER), ("cart", F.col("url").startswith("/cart"))]
-    routed = routing.route(clicks(spark, root).select("click_id", "user_name", "url"), rules, "other")
+    routed = routing.route(clicks(spark, root, "click_id", "user_name", "url"), rules, "other")
     path = fresh_dir(spark, "routes")
     routing.write_routes(routed.select("click_id", "route"), path)
     return spark.read.parquet(path).select("click_id", "route")
@@ -179,7 +179,7 @@ FROM (SELECT DISTINCT * FROM click_events)
 
 def tap_crawler_clicks(spark: SparkSession, root: str) -> DataFrame:
     """All clicks to the main output; crawler clicks also copied to a separate side output."""
-    c = clicks(spark, root).select("click_id", "user_name")
+    c = clicks(spark, root, "click_id", "user_name")
     main_path, side_path = routing.write_tap(c, F.col("user_name") == CRAWLER, fresh_dir(spark, "tap"))
     main = spark.read.parquet(main_path)
     side = spark.read.parquet(side_path).select("click_id", F.lit(True).alias("in_side"))

@@ -35,7 +35,7 @@ def topic_ingest(spark: SparkSession, root: str, start: str = L.EARLIEST) -> Dat
 def publish_records(spark: SparkSession, root: str) -> DataFrame:
     """Clicks shaped as keyed records with an explicit partition (i mod 9 in time order)
     and published to the click topic's archive; returns the published records."""
-    c = clicks(spark, root).select("click_id", "user_name", "url", "ts_ms")
+    c = clicks(spark, root, "click_id", "user_name", "url", "ts_ms")
     c = with_position(c, [], ["ts_ms", "click_id"], "ts_ms", out="_i")
     value = F.concat_ws(",", F.col("user_name"), F.coalesce(F.col("url"), F.lit("")), F.col("ts_ms").cast("string"))
     rec = L.to_records(c, CLICK_TOPIC, F.col("user_name"), value, F.pmod(F.col("_i") - 1, F.lit(CLICK_PARTITIONS)))

@@ -17,7 +17,7 @@ def _rules(spark: SparkSession, root: str) -> DataFrame:
 
 def url_rule_window_join(spark: SparkSession, root: str, size_ms: int = 10_000) -> DataFrame:
     """Clicks paired with rule records of the same URL in the same tumbling window."""
-    c = clicks(spark, root).select("click_id", "url", "ts_ms").filter(F.col("url").isNotNull())
+    c = clicks(spark, root, "click_id", "url", "ts_ms").filter(F.col("url").isNotNull())
     r = _rules(spark, root).select("rule_id", F.col("url").alias("r_url"), "cnt", F.col("ts_ms").alias("r_ts"))
     j = window_join(c, r, [("url", "r_url")], "ts_ms", "r_ts", size_ms)
     return j.select(
@@ -87,7 +87,7 @@ def rule_in_force(events: DataFrame, rules: DataFrame, ts_ms: str, bucket_ms: in
 
 def rule_matched_clicks(spark: SparkSession, root: str) -> DataFrame:
     """Clicks whose URL equals that of the rule in force at the click's time."""
-    c = clicks(spark, root).select("click_id", "user_name", "url", "ts_ms")
+    c = clicks(spark, root, "click_id", "user_name", "url", "ts_ms")
     d = rule_in_force(c, _rules(spark, root), "ts_ms")
     return d.filter(F.col("_rule.url") == F.col("url")).select(
         "click_id", "user_name", "url", event_time("ts_ms").alias("ts"), F.col("_rule.rule_id").alias("rule_id")

@@ -11,13 +11,9 @@ from eventlens.tables import clicks, read_table
 
 
 def _clicks_ts(spark: SparkSession, root: str, *cols: str) -> DataFrame:
-    """Distinct clicks with an event-time column ``ts``. Given the columns a job needs,
-    only those are read, and copies (whole-row repeats) are removed by a hash
-    aggregate over them instead of a sort by click id."""
-    if cols:
-        c = read_table(spark, root, "click_events").select("click_id", *cols).dropDuplicates()
-    else:
-        c = clicks(spark, root)
+    """Distinct clicks with an event-time column ``ts``; given the columns a job needs,
+    only those (and ``click_id``) are read."""
+    c = clicks(spark, root, "click_id", *cols) if cols else clicks(spark, root)
     return c.withColumn("ts", event_time("ts_ms"))
 
 

@@ -160,8 +160,14 @@ def distinct_records(df: DataFrame, name: str) -> DataFrame:
     return df.dropDuplicates(keys) if keys else df.dropDuplicates()
 
 
-def clicks(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct clicks (one per ``click_id``)."""
+def clicks(spark: SparkSession, root: str, *cols: str) -> DataFrame:
+    """Distinct clicks (one per ``click_id``). Given the columns a job needs (with
+    ``click_id``), only those are read and copies, being whole-row repeats, are removed
+    by a hash aggregate over them."""
+    if cols:
+        if "click_id" not in cols:
+            raise ValueError("the columns must include click_id")
+        return read_table(spark, root, "click_events").select(*cols).dropDuplicates()
     return distinct_records(read_table(spark, root, "click_events"), "click_events")
 
 
