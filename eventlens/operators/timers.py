@@ -158,9 +158,9 @@ def timer_chain_reports(
     d = counts_within(events.select(F.col(key).alias("key"), ts_ms, seq), "key", ts_ms, seq, wait_ms)
     d = d.select("key", F.col(ts_ms).alias("ts_ms"), F.col(seq).alias("seq"), "le",
                  F.floor((F.col(seq) - 1) / F.lit(chunk_rows)).cast("long").alias("chunk"))
-    # Used by several steps below: materialized once in the shared checkpoint folder,
-    # which also survives the loss of an executor.
-    d = d.checkpoint()
+    # Used by several steps below; cached (memory and disk) so it is computed once. A
+    # lost executor's part is recomputed from the lineage, which is short here.
+    d = d.persist()
     # Numbers some event of an earlier chunk jumps to, and each key's first event.
     jumps = d.select("key", "chunk", (F.col("le") + 1).alias("seq"))
     targets = jumps.filter(F.floor((F.col("seq") - 1) / F.lit(chunk_rows)) > F.col("chunk")).select("key", "seq")
