@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from eventlens.llm.staging import stage
 from eventlens.tables import table_path
 
-BLOCK = 4096
-"""Vectors in a block; a task holds two blocks and their scores at a time."""
+BLOCK, ASKED = 4096, 1024
+"""Vectors and queries in a block; a task holds one of each and their scores at a time."""
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -50,13 +50,13 @@ def _gram(vectors: DataFrame, width: int) -> np.ndarray:
     return out.reshape(width, width)
 
 
-def _blocks(vectors: DataFrame, width: int) -> DataFrame:
-    """Vectors packed by descending length: ``ids`` and ``data`` of up to ``BLOCK`` of them a row."""
+def _blocks(vectors: DataFrame, width: int, size: int) -> DataFrame:
+    """Vectors packed by descending length: ``ids`` and ``data`` of up to ``size`` of them a row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, BLOCK):
-                part = batch.slice(at, BLOCK)
+            for at in range(0, batch.num_rows, size):
+                part = batch.slice(at, size)
                 ids = part.column(0).to_numpy().astype(np.int64)
                 yield pa.record_batch(
                     [pa.array([ids.tobytes()]), pa.array([_matrix(part.column(1), width).tobytes()])], ["ids", "data"])
@@ -128,8 +128,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
                     [pa.array(np.repeat(qi[rows], best.shape[1])[real.ravel()]), pa.array(vi[cols][best][real]), pa.array(kept[real])],
                     ["query_id", "vec_id", "score"])
 
-    asked = stage(_blocks(queries, width), "queries").toDF("q_ids", "q_data")
-    stored = stage(_blocks(vectors, width), "blocks")
+    asked = stage(_blocks(queries, width, ASKED), "queries").toDF("q_ids", "q_data")
+    stored = stage(_blocks(vectors, width, BLOCK), "blocks")
     found = asked.crossJoin(stored).mapInArrow(search, found_type)
     place = "row_number() over (partition by query_id order by score desc, vec_id)"
     return found.selectExpr("query_id", f"{place} as rank", "vec_id", "score").where(f"rank <= {int(k)}")

@@ -32,6 +32,8 @@ def mix64(x: np.ndarray) -> np.ndarray:
 _BYTE_CODES = mix64(np.arange(1, 257, dtype=np.uint64) * _BASE)
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
+_IS_MARK = _IS_SPACE.copy()
+_IS_MARK[[c for c in range(33, 127) if not chr(c).isalnum()]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -77,8 +79,9 @@ def column_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8), offsets
 
 
-def word_slices(texts: pa.Array, lower: bool = False) -> Iterator[WordSlice]:
-    """Slices of a text column with the bounds and hashes of their words. ``lower`` folds A-Z before hashing."""
+def word_slices(texts: pa.Array, lower: bool = False, marks: bool = True) -> Iterator[WordSlice]:
+    """Slices of a text column with the bounds and hashes of their words. ``lower`` folds A-Z
+    before hashing; without ``marks``, ASCII punctuation separates words as blanks do."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     if not len(texts):
@@ -89,13 +92,13 @@ def word_slices(texts: pa.Array, lower: bool = False) -> Iterator[WordSlice]:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
         last = min(last, len(texts))
         part = data[offsets[first] : offsets[last]]
-        yield _words(first, last - first, part, offsets[first : last + 1] - offsets[first], lower)
+        yield _words(first, last - first, part, offsets[first : last + 1] - offsets[first], lower, marks)
         first = last
 
 
-def _words(first: int, rows: int, data: np.ndarray, offsets: np.ndarray, lower: bool) -> WordSlice:
+def _words(first: int, rows: int, data: np.ndarray, offsets: np.ndarray, lower: bool, marks: bool) -> WordSlice:
     n = len(data)
-    inside = ~_IS_SPACE[data]
+    inside = ~(_IS_SPACE if marks else _IS_MARK)[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     row_starts = offsets[:-1]
