@@ -68,6 +68,11 @@ def _powers(base: np.uint64, name: str, n: int) -> np.ndarray:
     return _tables[name]
 
 
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first n powers of the hash base and of its inverse, for hashes of any part from one prefix sum."""
+    return _powers(_BASE, "up", n)[:n], _powers(_INVERSE, "down", n)[:n]
+
+
 def column_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column and the offset of each row; nulls count as empty."""
     if texts.null_count:
