@@ -12,10 +12,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest node reachable from every node that has an edge: ``node``, ``component``.
 
     ``edges`` has two long columns ``a`` and ``b``. Each pass lets every node join the
-    neighbour (or itself) with the least hash, drawn anew in every pass, and contracts
-    the graph to the chosen nodes. That shrinks any graph, long chains included, by a
-    constant share, so the passes grow with the logarithm of the longest path. Nodes
-    with very many neighbours are summed up before the shuffle. A table without edges
+    node with the least hash within two steps, itself included, and contracts the graph to
+    the chosen nodes. Stars collapse at once, and as hashes are drawn anew in every pass,
+    any graph, long chains included, shrinks by a constant share each time. Nodes with
+    very many neighbours are summed up before the shuffle. A table without edges
     gives no rows. Null ends are ignored.
     """
     spark = edges.sparkSession
@@ -25,12 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     turn = 0
     while not edges.isEmpty():
         turn += 1
-        both = edges.union(edges.select("b", "a"))
-        draw = lambda c: F.xxhash64(F.lit(turn), F.col(c))
-        best = both.groupBy("a").agg(F.min(F.struct(draw("b").alias("h"), F.col("b").alias("n"))).alias("m"))
-        chosen = best.select(
-            F.col("a").alias("node"), F.when(F.col("m.h") < draw("a"), F.col("m.n")).otherwise(F.col("a")).alias("to")
-        )
+        around = edges.select(F.inline(F.array(*(
+            F.struct(F.col(x).alias("node"), F.col(y).alias("next")) for x, y in ("ab", "ba", "aa", "bb")))))
+        draw = F.struct(F.xxhash64(F.lit(turn), "next").alias("h"), F.col("next").alias("n"))
+        near = around.groupBy("node").agg(F.min(draw).alias("m")).withColumnRenamed("node", "next")
+        chosen = around.join(near, "next").groupBy("node").agg(F.min("m").alias("m")).select("node", F.col("m.n").alias("to"))
         chosen = stage(chosen, "chosen")
         left, right = chosen.toDF("a", "to_a"), chosen.toDF("b", "to_b")
         edges = stage(
