@@ -170,6 +170,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
 
     bands = _bands(firsts)
     groups = bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    groups = stage(groups, "groups")  # between written tables, Spark can split the join's large keys
     stars = bands.join(groups, "band").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
     stars = stage(stars, "stars")
     met = stars.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()

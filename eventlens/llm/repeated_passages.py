@@ -147,6 +147,7 @@ def repeated_windows(docs: DataFrame, window: int = 50, crowded: int = CROWDED)
     has too. Documents without any are left out."""
     found = segments(docs, window)
     shared = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
+    shared = stage(shared, "shared")  # between two written tables, Spark can split the join's large keys
     found = stage(found.join(shared, "anchor", "left_semi"), "segments")
     distinct = found.groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "n")).alias("f"))
     distinct = stage(distinct.select("anchor", "content", "f.*"), "distinct")
