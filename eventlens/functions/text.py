@@ -37,14 +37,12 @@ def string_hash(c: str | Column) -> Column:
     """The JVM's 32-bit ``String.hashCode``: ``h = 31 * h + unit`` over UTF-16 code
     units, wrapping modulo 2^32 and read as a signed integer. Null gives null."""
     s = as_col(c)
-    hx = F.hex(F.encode(s, "UTF-16BE"))
-    n = F.length(hx) / 4
+    units = F.regexp_extract_all(F.hex(F.encode(s, "UTF-16BE")), F.lit(".{4}"), F.lit(0))
 
-    def step(h, i):
-        unit = F.conv(F.substr(hx, i * 4 + 1, F.lit(4)), 16, 10).cast("bigint")
-        return F.pmod(h * 31 + unit, F.lit(4294967296))
+    def step(h, unit):
+        return F.pmod(h * 31 + F.conv(unit, 16, 10).cast("bigint"), F.lit(4294967296))
 
-    folded = F.aggregate(F.sequence(F.lit(0), (n - 1).cast("int")), F.lit(0).cast("bigint"), step)
+    folded = F.aggregate(units, F.lit(0).cast("bigint"), step)
     signed = F.when(folded >= 2147483648, folded - 4294967296).otherwise(folded)
     return F.when(s.isNull(), F.lit(None)).when(s == "", F.lit(0)).otherwise(signed).cast("int")
 

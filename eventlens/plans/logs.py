@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.sequence import with_position
-from eventlens.session import fresh_dir
+from eventlens.session import fresh_dir, has_parts
 from eventlens.sources import log as L
 from eventlens.streaming.runner import run_to_files
 from eventlens.tables import LOG_RECORDS, clicks, read_table, stream_table, table_path
@@ -111,10 +111,7 @@ class LedgerStore:
         self.spark, self.path = spark, path
 
     def _table(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception:
-            return None
+        return self.spark.read.parquet(self.path) if has_parts(self.spark, self.path) else None
 
     def version(self) -> int:
         t = self._table()

@@ -18,16 +18,17 @@ def use_utc(spark: SparkSession) -> SparkSession:
 
 
 def build_session(
-    master: str = "local[*]", partitions: int = 8, app: str = "eventlens", checkpoint_dir: str | None = None
+    master: str = "local[*]", partitions: int | None = None, app: str = "eventlens", checkpoint_dir: str | None = None
 ) -> SparkSession:
-    """A session configured for these jobs: UTC, AQE with skew handling, RocksDB state, no web UI."""
+    """A session configured for these jobs: UTC, AQE with skew handling, RocksDB state, no web UI.
+
+    ``partitions`` sets the number of shuffle partitions; without it, Spark's own setting holds."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", UTC)
-        .config("spark.sql.shuffle.partitions", str(partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -37,6 +38,8 @@ def build_session(
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         )
     )
+    if partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(partitions))
     if checkpoint_dir:
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
@@ -65,6 +68,28 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _files(spark: SparkSession, path: str):
+    """A Hadoop path and its file system, which need not be local."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return at, at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file; a missing path fails."""
+    at, files = _files(spark, path)
+    return files.getFileStatus(at).isFile()
+
+
+def has_parts(spark: SparkSession, path: str) -> bool:
+    """Whether a table folder holds any written part, directly or in partition folders.
+    Only its absence means "no table yet": a table that is there but damaged must fail."""
+    for pattern in (f"{path}/part-*", f"{path}/*=*/part-*"):
+        at, files = _files(spark, pattern)
+        if len(files.globStatus(at) or ()):
+            return True
+    return False
+
+
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below :func:`shared_dir` for one run of one job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.session import use_utc
+from eventlens.session import has_parts, use_utc
 
 
 def read_lines(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
@@ -76,11 +76,8 @@ def merge_new_rows(
     by a hash of the key, so one busy day never lands in a single task; files are cut
     at ``max_rows_per_file`` rows."""
     fresh = rows.dropDuplicates([key])
-    try:
+    if has_parts(spark, table):
         existing = spark.read.parquet(table)
-    except Exception:
-        existing = None
-    if existing is not None:
         parts = fresh.select(partition_col).distinct()
         have = existing.join(parts, partition_col, "left_semi").select(key)
         fresh = fresh.join(have, key, "left_anti")
@@ -89,7 +86,7 @@ def merge_new_rows(
      .option("maxRecordsPerFile", str(max_rows_per_file)).partitionBy(partition_col).parquet(table))
 
 
-def write_rolling_text(stream: DataFrame, path: str, checkpoint: str, max_rows: int, timeout_s: float = 900) -> None:
+def write_rolling_text(stream: DataFrame, path: str, checkpoint: str, max_rows: int, timeout_s: float | None = None) -> None:
     """Stream a single string column into UTF-8 text part files holding at most
     ``max_rows`` lines; every trigger starts new files; the checkpoint and the file
     sink log make a restart neither lose nor repeat files."""

@@ -115,7 +115,7 @@ def to_records(df: DataFrame, topic: str, key: Column, value: Column, partition:
     )
 
 
-_INT64 = r"^-?[0-9]+$"
+_INT64 = r"^-?[0-9]+\z"
 
 
 def parse_delimited(log: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -21,6 +21,8 @@ from eventlens.streaming.runner import run_foreach_batch, run_to_files
 from eventlens.streaming.sinks import latest_per_key, read_batches, write_batch
 
 DELAY = "10 seconds"
+# Spark drops rows at the watermark itself; a millisecond more keeps them.
+DELAY_AND_EDGE = "10001 milliseconds"
 
 
 def timed(stream: DataFrame, ms_col: str = "ts_ms", out: str = "ts", delay: str = DELAY) -> DataFrame:
@@ -34,6 +36,13 @@ def distinct_by(stream: DataFrame, key: str, ts: str = "ts") -> DataFrame:
     return stream.dropDuplicates([key, ts])
 
 
+def distinct_in_window(stream: DataFrame, key: str, size_s: int, slide_s: int) -> DataFrame:
+    """One row per key and window ``w``. A row is late only once its window has closed, not
+    as soon as the watermark passes its own time."""
+    placed = stream.withColumn("w", F.window("ts", seconds(size_s), seconds(slide_s))).drop("ts")
+    return placed.dropDuplicates([key, "w"])
+
+
 # ---------------------------------------------------------------- windows
 
 
@@ -43,10 +52,8 @@ def trending_urls(clicks: DataFrame, out: str, checkpoint: str, size_s: int = 10
     Counts per (window, url) are a watermarked streaming aggregate in append mode, so
     a window's counts are all emitted in the micro-batch where it closes; ranking
     them there needs no second stateful operator."""
-    c = distinct_by(timed(clicks), "click_id").filter(F.col("url").isNotNull())
-    counts = c.groupBy(F.window("ts", seconds(size_s), seconds(slide_s)).alias("w"), "url").agg(
-        F.count(F.lit(1)).alias("cnt")
-    )
+    c = distinct_in_window(timed(clicks).filter(F.col("url").isNotNull()), "click_id", size_s, slide_s)
+    counts = c.groupBy("w", "url").agg(F.count(F.lit(1)).alias("cnt"))
 
     def rank(batch: DataFrame, batch_id: int) -> None:
         b = batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "url", "cnt")
@@ -58,8 +65,8 @@ def trending_urls(clicks: DataFrame, out: str, checkpoint: str, size_s: int = 10
 def window_pv_uv(clicks: DataFrame, out: str, checkpoint: str, size_s: int = 10) -> None:
     """PV and exact UV per tumbling window, each window written once after it closes.
     The stateful step counts per (window, user); PV and UV follow per closed window."""
-    c = distinct_by(timed(clicks), "click_id")
-    per_user = c.groupBy(F.window("ts", seconds(size_s)).alias("w"), "user_name").agg(F.count(F.lit(1)).alias("n"))
+    c = distinct_in_window(timed(clicks), "click_id", size_s, size_s)
+    per_user = c.groupBy("w", "user_name").agg(F.count(F.lit(1)).alias("n"))
 
     def finish(batch: DataFrame, batch_id: int) -> None:
         b = batch.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).agg(
@@ -71,7 +78,7 @@ def window_pv_uv(clicks: DataFrame, out: str, checkpoint: str, size_s: int = 10)
 
 def click_sessions(clicks: DataFrame, out: str, checkpoint: str, gap_s: int = 5) -> None:
     """Per-user gap sessions, each written once the watermark passes its end."""
-    c = distinct_by(timed(clicks), "click_id")
+    c = distinct_by(timed(clicks, delay=DELAY_AND_EDGE), "click_id")
     s = c.groupBy("user_name", F.session_window("ts", seconds(gap_s)).alias("s")).agg(F.count(F.lit(1)).alias("cnt"))
     s = s.select("user_name", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "cnt")
     run_to_files(s, out, checkpoint)
@@ -265,7 +272,7 @@ def _periodic(wait_ms: int):
 def periodic_pv_report(clicks: DataFrame, out: str, checkpoint: str, wait_ms: int = 10_000) -> None:
     """Per-user event-time timers: a click arms a ``wait_ms`` timer when none is pending;
     a firing reports the user's clicks so far. Timer and count live in the state."""
-    c = distinct_by(timed(clicks), "click_id").select("user_name", "ts", "ts_ms")
+    c = distinct_by(timed(clicks, delay=DELAY_AND_EDGE), "click_id").select("user_name", "ts", "ts_ms")
     r = c.groupBy("user_name").applyInPandasWithState(_periodic(wait_ms), REPORT_SCHEMA, PV_STATE, "append",
                                                       "EventTimeTimeout")
     run_to_files(r, out, checkpoint)

@@ -8,12 +8,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-DEFAULT_TIMEOUT_S = 900
 
-
-def _finish(q: StreamingQuery, timeout_s: float) -> None:
+def _finish(q: StreamingQuery, timeout_s: float | None) -> None:
+    """Wait for the query to end, however long its backlog takes; a time limit is only for tests."""
+    done = True
     try:
-        done = q.awaitTermination(timeout_s)
+        if timeout_s is None:
+            q.awaitTermination()
+        else:
+            done = q.awaitTermination(timeout_s)
     finally:
         if q.isActive:
             q.stop()
@@ -30,7 +33,7 @@ def run_to_files(
     fmt: str = "parquet",
     partition_by: Sequence[str] = (),
     options: dict[str, str] | None = None,
-    timeout_s: float = DEFAULT_TIMEOUT_S,
+    timeout_s: float | None = None,
 ) -> None:
     """Append the stream to a file sink until the available input is consumed. The file
     sink's log makes a restarted run write every batch exactly once."""
@@ -48,7 +51,7 @@ def run_foreach_batch(
     fn: Callable[[DataFrame, int], None],
     checkpoint: str,
     mode: str = "append",
-    timeout_s: float = DEFAULT_TIMEOUT_S,
+    timeout_s: float | None = None,
 ) -> None:
     """Hand every micro-batch with its batch id to ``fn`` until the available input is
     consumed. A batch interrupted by a failure is replayed with the same id and rows."""

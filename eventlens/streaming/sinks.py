@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from eventlens.session import has_parts
+
 
 def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
     """Write one micro-batch to ``path/batch_id=<id>``, replacing any earlier attempt."""
@@ -18,12 +20,9 @@ def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """All micro-batch outputs written with :func:`write_batch` (with ``batch_id``)."""
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        if schema is None:
-            raise
+    if schema is not None and not has_parts(spark, path):
         return spark.createDataFrame([], schema + ", batch_id long")
+    return spark.read.parquet(path)
 
 
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from eventlens.session import use_utc
+from eventlens.session import is_file, use_utc
 
 CLICK_EVENTS = T.StructType(
     [
@@ -143,12 +143,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, path: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read Parquet files of one table as a stream with its declared schema. ``path`` is
-    a folder, or a single ``.parquet`` file (then its folder, filtered to that name)."""
+    a folder of part files, or a single file (then its folder, filtered to that name)."""
     use_utc(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if path.endswith(".parquet"):
+    if is_file(spark, path):
         folder, _, base = path.rpartition("/")
         return reader.option("pathGlobFilter", base).parquet(folder)
     return reader.parquet(path)

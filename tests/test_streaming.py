@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventlens.plans import patterns, traffic
 from eventlens.streaming import delivery, jobs, live
 from eventlens.streaming.sinks import read_batches
-from eventlens.tables import SCHEMAS
+from eventlens.tables import SCHEMAS, stream_table
 from tests.oracle import spark_rows
 
 T0 = 1_778_000_000_000  # an epoch-millisecond start time for the made-up rows
@@ -146,3 +146,37 @@ def test_chunk_sizes_follow_the_parameter(spark, size):
     sizes = sorted(r["chunk_size"] for r in delivery.chunk_rows(rows, size).groupBy("chunk_no").agg(
         F.max("chunk_size").alias("chunk_size")).collect())
     assert sum(sizes) == 20 and max(sizes) == size
+
+
+def test_a_click_counts_until_its_window_closes(spark, tmp_path):
+    # After the first file the watermark is at 15 s: window 10-20 s is open, a session of 15 s too.
+    late = [_clicks([(1, "ann", "/a", 25_000)]), _clicks([(2, "bob", "/b", 14_000), (3, "cy", "/c", 15_000)]), CLOSER]
+    src, _ = _stage(spark, tmp_path, "click_events", late)
+    source = lambda: _stream(spark, src, "click_events")
+    jobs.trending_urls(source(), *_dirs(tmp_path, "open-trend"))
+    first = F.timestamp_millis(F.lit(T0 + 10_000))
+    urls = read_batches(spark, _dirs(tmp_path, "open-trend")[0]).filter(F.col("window_start") == first)
+    assert {(r.url, r.cnt) for r in urls.collect()} == {("/b", 1), ("/c", 1)}
+    jobs.window_pv_uv(source(), *_dirs(tmp_path, "open-pv"))
+    pv = read_batches(spark, _dirs(tmp_path, "open-pv")[0]).filter(F.col("window_start") == first)
+    assert [(r.pv, r.uv) for r in pv.collect()] == [(2, 2)]
+    jobs.click_sessions(source(), *_dirs(tmp_path, "edge-sessions"))
+    assert "cy" in {r.user_name for r in spark.read.parquet(_dirs(tmp_path, "edge-sessions")[0]).collect()}
+
+
+def test_very_late_clicks_are_delivered_from_a_table_folder(spark, tmp_path):
+    rows = [(1, "ann", "/a", T0, T0 + 9_000_000), (2, "bob", "/b", T0, T0), (2, "bob", "/b", T0, T0), (3, "cy", None, T0, T0 + 5)]
+    table = str(tmp_path / "click_events.parquet")
+    for row in rows:
+        spark.createDataFrame([row], SCHEMAS["click_events"]).coalesce(1).write.mode("append").parquet(table)
+    out, chk = _dirs(tmp_path, "late-delivery")
+    delivery.deliver_in_chunks(stream_table(spark, table, "click_events", files_per_batch=1), out, chk)
+    assert sorted(r.click_id for r in read_batches(spark, out).collect()) == [1, 2, 3]
+
+
+def test_a_damaged_table_fails_and_a_missing_one_is_empty(spark, tmp_path):
+    assert read_batches(spark, str(tmp_path / "none"), "a int").count() == 0
+    (tmp_path / "bad" / "batch_id=0").mkdir(parents=True)
+    (tmp_path / "bad" / "batch_id=0" / "part-0.parquet").write_bytes(b"damaged for the test")
+    with pytest.raises(Exception):
+        read_batches(spark, str(tmp_path / "bad"), "a int").count()
