@@ -56,6 +56,7 @@ def recurring_lines(docs: DataFrame, least_docs: int = 5) -> DataFrame:
     forms = lines.groupBy("leaf", "parts").count()
     common = forms.groupBy("leaf").agg(F.max(F.struct("count", "parts")).alias("m"), F.sum("count").alias("n"))
     common = common.where(F.col("n") >= least_docs).select("leaf", F.col("m.parts").alias("common"))
+    common = stage(common, "common")  # between written tables, Spark can split the join's large keys
     agree = F.size(F.filter(F.zip_with("parts", "common", lambda a, b: a == b), lambda same: same))
     template = F.when(2 * agree >= PARTS, F.xxhash64("leaf")).otherwise(F.xxhash64("leaf", "parts"))
     placed = stage(lines.join(common, "leaf").select("doc_id", "line", "context", template.alias("template")), "placed")

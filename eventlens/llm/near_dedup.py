@@ -105,14 +105,14 @@ def _bands(sketches: DataFrame) -> DataFrame:
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Compare the full shingle sets of pairs ``a``, ``b``. Adds ``linked`` and ``prefix``:
+    """Compare the full shingle sets of pairs ``a``, ``b``. Adds ``linked``, ``n`` (the size of a's set) and ``prefix``:
     the first elements of a's set when the shingles that b lacks come first. Of two sets
     alike enough, both compared with the same b, the prefixes share an element."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_text, last = None, np.zeros(0, np.uint64)
         for batch in batches:
-            linked, prefixes = [], []
+            linked, prefixes, sizes = [], [], []
             for mine, other in zip(shingle_sets(batch.column(2), size), batch.column(3)):
                 if last_text is None or not other.equals(last_text):
                     last_text, last = other, next(shingle_sets(pa.array([other.as_py()], pa.string()), size))
@@ -122,15 +122,16 @@ def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
                 shared[inside] = last[at[inside]] == mine[inside]
                 both = int(shared.sum())
                 linked.append(100 * both >= percent * (len(mine) + len(last) - both))
+                sizes.append(len(mine))
                 length = len(mine) - -(-percent * len(mine) // 100) + 1
                 prefixes.append(np.concatenate([mine[~shared], mine[shared]])[:length].view(np.int64))
             yield pa.record_batch(
-                [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["a", "b", "linked", "prefix"])
+                [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(prefixes, pa.list_(pa.int64())),
+                 pa.array(sizes, pa.int64())], ["a", "b", "linked", "prefix", "n"])
 
     first, second = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
     both = pairs.select("a", "b").join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(run, "a long, b long, linked boolean, prefix array<long>")
+    return both.mapInArrow(run, "a long, b long, linked boolean, prefix array<long>, n long")
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -182,11 +183,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     joined = stage(connected_components(links), "joined")
     # Members that one first document leaves in different components, by shared prefix elements.
     own = compared.join(joined.toDF("a", "c"), "a", "left").select(
-        "b", "a", F.coalesce("c", "a").alias("c"), F.explode("prefix").alias("element"))
+        "b", "a", "n", F.coalesce("c", "a").alias("c"), F.posexplode("prefix").alias("place", "element"))
     mixed = own.groupBy("b", "element").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high")
     own = stage(own.join(mixed.select("b", "element"), ["b", "element"]), "shared")
-    right = own.select("b", "element", F.col("a").alias("a2"), F.col("c").alias("c2"))
-    more = own.join(right, ["b", "element"]).where("c < c2").select("a", F.col("a2").alias("b")).distinct()
+    right = own.select("b", "element", *(F.col(x).alias(f"{x}2") for x in ("a", "c", "n", "place")))
+    # Sets of these sizes must share so many elements that both have one this early.
+    needed = f"({percent} * (n + n2) + {99 + percent}) div {100 + percent}"
+    early = f"c < c2 and place <= n - {needed} and place2 <= n2 - {needed}"
+    more = own.join(right, ["b", "element"]).where(early).select("a", F.col("a2").alias("b")).distinct()
     likely = stage(_likely(more, firsts, percent), "likely")
     late = _confirm(likely, texts, size, percent).where("linked").select("a", "b")
     groups = stage(connected_components(links.union(late)), "groups")
