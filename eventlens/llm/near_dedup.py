@@ -185,11 +185,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     own = compared.join(joined.toDF("a", "c"), "a", "left").select(
         "b", "a", "n", F.coalesce("c", "a").alias("c"), F.posexplode("prefix").alias("place", "element"))
     mixed = own.groupBy("b", "element").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high")
-    own = stage(own.join(mixed.select("b", "element"), ["b", "element"]), "shared")
-    right = own.select("b", "element", *(F.col(x).alias(f"{x}2") for x in ("a", "c", "n", "place")))
+    # At most one first document for each band; two members meet at the least they share only.
+    heads = compared.groupBy("a").agg(F.collect_set("b").alias("heads"))
+    own = stage(own.join(mixed.select("b", "element"), ["b", "element"]).join(heads, "a"), "shared")
+    right = own.select("b", "element", *(F.col(x).alias(f"{x}2") for x in ("a", "c", "n", "place", "heads")))
     # Sets of these sizes must share so many elements that both have one this early.
     needed = f"({percent} * (n + n2) + {99 + percent}) div {100 + percent}"
     early = f"c < c2 and place <= n - {needed} and place2 <= n2 - {needed}"
+    early += " and b = array_min(array_intersect(heads, heads2))"
     more = own.join(right, ["b", "element"]).where(early).select("a", F.col("a2").alias("b")).distinct()
     likely = stage(_likely(more, firsts, percent), "likely")
     late = _confirm(likely, texts, size, percent).where("linked").select("a", "b")
