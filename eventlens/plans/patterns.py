@@ -3,22 +3,24 @@ relaxed failure-then-success match."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import folded_status
 from eventlens.functions.time import event_time
 from eventlens.operators.sequence import (
     CHUNK,
+    DEFAULT_BUCKET_MS,
     DEFAULT_CHUNK_ROWS,
     HALO,
     chunk_window,
     drop_halo,
+    time_bucket,
     with_halo,
     with_position,
     with_time_halo_ahead,
 )
-from eventlens.tables import logins, read_table
+from eventlens.tables import clicks, logins, read_table
 
 
 def match_consecutive(
@@ -139,3 +141,60 @@ m AS (SELECT f.user_name, f.login_id AS fid, f.ts_ms AS fts,
 SELECT user_name, fid AS fail_login_id, s[2] AS success_login_id, epoch_ms(fts) AS fail_ts, epoch_ms(s[1]) AS success_ts
 FROM m WHERE s[1] - fts <= 10000
 """
+
+
+def with_stretch(
+    df: DataFrame, key: str, order: list[str], ts_ms: str, closes: Column, bucket_ms: int = DEFAULT_BUCKET_MS
+) -> DataFrame:
+    """Add ``stretch``: the number of the key's earlier rows where ``closes`` holds, so a
+    closing row is the last of its stretch.
+
+    A sequence pattern whose steps must not be separated by certain rows is then a plain
+    aggregate over ``(key, stretch)``: repeated steps are counted, optional ones may be
+    null. Rows are counted inside ``(key, time bucket)``; earlier buckets add one number each.
+    """
+    d = df.withColumn("_b", time_bucket(ts_ms, bucket_ms)).withColumn("_c", F.coalesce(closes, F.lit(False)).cast("long"))
+    before = Window.partitionBy(key, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    d = d.withColumn("_in", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+    earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = d.groupBy(key, "_b").agg(F.sum("_c").alias("_n")).select(
+        key, "_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    return d.join(offsets, [key, "_b"]).withColumn("stretch", F.col("_in") + F.col("_off")).drop("_b", "_c", "_in", "_off")
+
+
+def checkout_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Checkouts that follow one or more cart views, with an optional login after the first
+    of them, and no home page or other checkout in between."""
+    page = F.lower(F.trim("url"))
+    c = clicks(spark, root, "click_id", "user_name", "url", "ts_ms").withColumn("page", page)
+    c = c.filter(F.col("page").isin("/home", "/cart", "/login", "/checkout"))
+    c = with_stretch(c, "user_name", ["ts_ms", "click_id"], "ts_ms", F.col("page").isin("/home", "/checkout"))
+
+    def on(name: str) -> Column:
+        return F.when(F.col("page") == name, F.struct("ts_ms", "click_id"))
+
+    steps = c.groupBy("user_name", "stretch").agg(
+        F.max(on("/checkout")).alias("checkout"), F.min(on("/cart")).alias("cart"), F.max(on("/login")).alias("login"),
+        F.count(on("/cart")).alias("cart_cnt"))
+    return steps.filter("checkout is not null and cart is not null").select(
+        F.col("checkout.click_id").alias("checkout_id"), "user_name", event_time("checkout.ts_ms").alias("checkout_ts"),
+        event_time("cart.ts_ms").alias("first_cart_ts"), "cart_cnt",
+        F.when(F.col("login") > F.col("cart"), event_time("login.ts_ms")).alias("login_ts"))
+
+
+CHECKOUT_FUNNEL_SQL = """
+WITH c AS (SELECT DISTINCT click_id, user_name, ts_ms, lower(trim(url, ' ')) AS page FROM click_events),
+k AS (SELECT o.click_id, o.user_name, o.ts_ms, max((b.ts_ms, b.click_id)) FILTER (WHERE b.click_id IS NOT NULL) AS since
+      FROM c o LEFT JOIN c b ON b.user_name = o.user_name AND b.page IN ('/home', '/checkout')
+        AND (b.ts_ms, b.click_id) < (o.ts_ms, o.click_id)
+      WHERE o.page = '/checkout' GROUP BY 1, 2, 3),
+s AS (SELECT k.click_id, k.user_name, k.ts_ms, min((c.ts_ms, c.click_id)) FILTER (WHERE c.page = '/cart') AS cart,
+             max((c.ts_ms, c.click_id)) FILTER (WHERE c.page = '/login') AS login,
+             count(*) FILTER (WHERE c.page = '/cart') AS cart_cnt
+      FROM k JOIN c ON c.user_name = k.user_name AND (c.ts_ms, c.click_id) < (k.ts_ms, k.click_id)
+        AND (k.since IS NULL OR (c.ts_ms, c.click_id) > k.since)
+      GROUP BY 1, 2, 3)
+SELECT click_id AS checkout_id, user_name, epoch_ms(ts_ms) AS checkout_ts, epoch_ms(cart[1]) AS first_cart_ts, cart_cnt,
+       CASE WHEN login > cart THEN epoch_ms(login[1]) END AS login_ts
+FROM s WHERE cart IS NOT NULL
+"""

@@ -381,3 +381,25 @@ SELECT user_name, epoch_ms(arrival_ms // 10000 * 10000) AS window_start,
        epoch_ms(arrival_ms // 10000 * 10000 + 10000) AS window_end, count(*) AS cnt
 FROM (SELECT DISTINCT * FROM click_events) GROUP BY 1, 2, 3
 """
+
+
+def visitor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per day on which visitors were first seen: how many of them came on each later day, and
+    their clicks. Clicks are summed up to one row per visitor and day before anything else."""
+    day = F.to_date(event_time("ts_ms"))
+    daily = clicks(spark, root, "click_id", "user_name", "ts_ms").groupBy("user_name", day.alias("day")).count()
+    visits = daily.withColumn("cohort_date", F.min("day").over(Window.partitionBy("user_name")))
+    days = visits.groupBy("cohort_date", F.datediff("day", "cohort_date").alias("days_after")).agg(
+        F.count(F.lit(1)).alias("visitors"), F.sum("count").alias("clicks"))
+    size = F.max(F.when(F.col("days_after") == 0, F.col("visitors"))).over(Window.partitionBy("cohort_date"))
+    return days.select("cohort_date", "days_after", size.alias("cohort_size"), "visitors", "clicks")
+
+
+VISITOR_RETENTION_SQL = """
+WITH c AS (SELECT DISTINCT click_id, user_name, CAST(epoch_ms(ts_ms) AS DATE) AS day FROM click_events),
+f AS (SELECT user_name, min(day) AS cohort_date FROM c GROUP BY 1),
+z AS (SELECT cohort_date, count(*) AS cohort_size FROM f GROUP BY 1)
+SELECT cohort_date, CAST(day - cohort_date AS INTEGER) AS days_after, any_value(cohort_size) AS cohort_size,
+       count(DISTINCT user_name) AS visitors, count(*) AS clicks
+FROM c JOIN f USING (user_name) JOIN z USING (cohort_date) GROUP BY 1, 2
+"""

@@ -16,7 +16,7 @@ RENAMED = {"word_count": "word_count_table"}
 # SQL that some odd table legitimately leaves without rows.
 MAY_BE_EMPTY = {"first_n_clicks", "small_then_large_alerts", "login_sequence_match", "most_active_user",
                 "consecutive_login_failures", "rule_matched_clicks", "url_rule_window_join", "sql_user_filter",
-                "expand_cases", "long_url_clicks", "bucket_by_rule", "tap_crawler_clicks", "route_clicks",
+                "expand_cases", "long_url_clicks", "checkout_funnel", "bucket_by_rule", "tap_crawler_clicks", "route_clicks",
                 "replay_from_offsets"}
 
 
