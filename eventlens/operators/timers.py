@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.sequence import CHUNK, DEFAULT_CHUNK_ROWS, drop_halo, with_time_halo_ahead
-from eventlens.session import shared_dir
+from eventlens.session import fresh_dir
 
 LINKS_SCHEMA = "key string, entry long, exit long"
 REPORTS_SCHEMA = "key string, report_ms long, pv long"
@@ -154,13 +154,14 @@ def timer_chain_reports(
 ) -> DataFrame:
     """Reports ``key, report_ms, pv`` of the timer chain of every key. ``events`` holds
     one row per event with ``seq`` numbering the key's events 1, 2, ... in time order."""
-    shared_dir(events.sparkSession)  # the doubling rounds checkpoint into the shared folder
+    spark = events.sparkSession
     d = counts_within(events.select(F.col(key).alias("key"), ts_ms, seq), "key", ts_ms, seq, wait_ms)
     d = d.select("key", F.col(ts_ms).alias("ts_ms"), F.col(seq).alias("seq"), "le",
                  F.floor((F.col(seq) - 1) / F.lit(chunk_rows)).cast("long").alias("chunk"))
-    # Used by several steps below; cached (memory and disk) so it is computed once. A
-    # lost executor's part is recomputed from the lineage, which is short here.
-    d = d.persist()
+    # Several steps below read it: written once to the shared folder, no executor's loss repeats it.
+    path = fresh_dir(spark, "timer-events")
+    d.write.parquet(path)
+    d = spark.read.schema(d.schema).parquet(path)
     # Numbers some event of an earlier chunk jumps to, and each key's first event.
     jumps = d.select("key", "chunk", (F.col("le") + 1).alias("seq"))
     targets = jumps.filter(F.floor((F.col("seq") - 1) / F.lit(chunk_rows)) > F.col("chunk")).select("key", "seq")
@@ -170,11 +171,8 @@ def timer_chain_reports(
     marked = d.join(cand, ["key", "seq"], "left").withColumn(
         "entry_candidate", F.coalesce("entry_candidate", F.lit(False)))
     hops = d.agg(F.max("chunk")).first()[0] or 0
-    if hops:
-        links = _sorted_chunks(marked).mapInPandas(_chunk_links, LINKS_SCHEMA)
-        entries = _entries_on_chain(_doubling_levels(links, int(hops).bit_length()), heads)
-    else:
-        entries = heads  # every key fits in one chunk: the chain enters it at the first event
+    links = _sorted_chunks(marked).mapInPandas(_chunk_links, LINKS_SCHEMA)
+    entries = _entries_on_chain(_doubling_levels(links, int(hops).bit_length()), heads)
     taken = entries.select("key", "entry", F.floor((F.col("entry") - 1) / F.lit(chunk_rows)).cast("long").alias("chunk"))
     reports = _sorted_chunks(d.join(taken, ["key", "chunk"])).mapInPandas(_chunk_reports(wait_ms), REPORTS_SCHEMA)
     return reports.withColumnRenamed("key", key)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import event_time
-from eventlens.operators.lateness import arrival_watermark, split_late
+from eventlens.operators.lateness import arrival_watermark, late_outputs, split_late
 from eventlens.operators.sequence import (
     CHUNK,
     HALO,
@@ -25,6 +25,7 @@ from eventlens.operators.sequence import (
     with_time_halo,
 )
 from eventlens.operators.timers import timer_chain_reports
+from eventlens.session import fresh_dir
 from eventlens.tables import read_table
 
 ORDER = ["ts_ms", "click_id"]
@@ -267,14 +268,26 @@ FROM w
 """
 
 
-def late_click_split(spark: SparkSession, root: str, size_ms: int = 10_000, grace_ms: int = 5_000) -> DataFrame:
+def late_click_split(
+    spark: SparkSession, root: str, size_ms: int = 10_000, grace_ms: int = 5_000, out: str | None = None
+) -> DataFrame:
     """Each click as on time, late but still counted, or diverted, for tumbling windows
-    with allowed lateness, against the watermark in force on arrival (no delay)."""
+    with allowed lateness, against the watermark in force on arrival (no delay).
+
+    Three tables are written below ``out`` (a new shared folder by default): ``tiers``, which
+    is returned, ``counts`` of the clicks that still count in each window, and ``diverted``."""
     c = read_table(spark, root, "click_events").select("click_id", "user_name", "ts_ms", "arrival_ms")
     d = split_late(c, "ts_ms", ["arrival_ms", "click_id"], size_ms, grace_ms, distinct=True)
-    return d.select(
+    d = d.select(
         "click_id", "user_name", event_time("ts_ms").alias("ts"), event_time("window_end_ms").alias("window_end"), "tier"
     )
+    out = out or fresh_dir(spark, "late-split")
+    d.write.parquet(f"{out}/tiers")
+    tiers = spark.read.schema(d.schema).parquet(f"{out}/tiers")
+    counts, diverted = late_outputs(tiers, "window_end")
+    counts.write.parquet(f"{out}/counts")
+    diverted.write.parquet(f"{out}/diverted")
+    return tiers
 
 
 LATE_CLICK_SPLIT_SQL = """
