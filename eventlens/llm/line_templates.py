@@ -8,7 +8,8 @@ documents is dropped from all but the first of them.
 
 Whole copies of documents repeat their lines too, but always after the same line. They are
 left to document deduplication: only templates that follow many different lines count.
-All steps are column expressions, joins and groupings over short hashes of the lines.
+All steps are column expressions, joins and groupings over short hashes of the lines. No
+joined table has a bounded size, so none is broadcast, and a small corpus runs like a large one.
 """
 
 from __future__ import annotations
@@ -59,13 +60,13 @@ def recurring_lines(docs: DataFrame, least_docs: int = 5) -> DataFrame:
     common = stage(common, "common")  # between written tables, Spark can split the join's large keys
     agree = F.size(F.filter(F.zip_with("parts", "common", lambda a, b: a == b), lambda same: same))
     template = F.when(2 * agree >= PARTS, F.xxhash64("leaf")).otherwise(F.xxhash64("leaf", "parts"))
-    placed = stage(lines.join(common, "leaf").select("doc_id", "line", "context", template.alias("template")), "placed")
+    placed = stage(lines.join(common.hint("merge"), "leaf").select("doc_id", "line", "context", template.alias("template")), "placed")
     held = placed.groupBy("template", "doc_id").agg(F.min("context").alias("context"))
     documents = held.groupBy("template").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first"))
     documents = documents.where(F.col("docs") >= least_docs)
     contexts = held.select("template", "context").distinct().groupBy("template").agg(F.count("*").alias("contexts"))
-    recurring = documents.join(contexts, "template").where("2 * contexts >= docs").select("template", "first")
-    late = placed.join(recurring, "template").where("doc_id > first")
+    recurring = documents.join(contexts.hint("merge"), "template").where("2 * contexts >= docs").select("template", "first")
+    late = placed.join(recurring.hint("merge"), "template").where("doc_id > first")
     return late.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
 
@@ -81,7 +82,7 @@ def drop_recurring_lines(docs: DataFrame, least_docs: int = 5) -> DataFrame:
     left = lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_lines"), lambda i: F.get(lines, i)), "\n")
     text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), left))
-    joined = docs.join(dropped, docs["doc_id"] == dropped["_id"], "left")
+    joined = docs.join(dropped.hint("merge"), docs["doc_id"] == dropped["_id"], "left")
     return joined.select(*(text.alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns))
 
 
