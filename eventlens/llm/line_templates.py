@@ -6,8 +6,10 @@ of a leaf is its template; lines of the leaf that agree with at least half of it
 it, and what differs is taken for variable fields. A template that recurs in many
 documents is dropped from all but the first of them.
 
-Whole copies of documents repeat their lines too, but always after the same line. They are
-left to document deduplication: only templates that follow many different lines count.
+Whole copies of documents repeat their lines too. They are left to document deduplication:
+a group of copies counts as one document, whatever its size, for its own lines and for the
+boilerplate it holds. Copies are told by marks, the least hashes of a text's word triples,
+since copies with small changes share most of them and different texts with common lines do not.
 All steps are column expressions, joins and groupings over short hashes of the lines. No
 joined table has a bounded size, so none is broadcast, and a small corpus runs like a large one.
 """
@@ -23,6 +25,8 @@ from eventlens.tables import table_path
 
 LEADING, PARTS = 3, 8
 """Words that lead to a leaf, and parts of a line whose agreement is counted."""
+MARKS = 16
+"""Marks of a document. It counts as one of as many copies as share more than half of them."""
 
 
 def _parsed(line: Column) -> Column:
@@ -39,20 +43,30 @@ def _parsed(line: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row for each line with a word: ``doc_id``, ``line`` (from 0), ``leaf``, ``parts``
-    and ``context``, the leaf of the line before it, or for the first the one after."""
+    """One row for each line with a word: ``doc_id``, ``line`` (from 0), ``leaf`` and ``parts``."""
     numbered = F.filter(F.transform(F.split("text", "\n"), lambda x, i: F.struct(i.alias("line"), x.alias("text"))),
                         lambda x: x["text"].rlike(WORD))
     parsed = F.transform(numbered, lambda x: F.struct(x["line"].alias("line"), _parsed(x["text"]).alias("p")))
-    around = let(parsed, lambda all_: F.transform(all_, lambda x, i: F.struct(
-        x["line"].alias("line"), x["p"]["leaf"].alias("leaf"), x["p"]["parts"].alias("parts"),
-        F.coalesce(F.when(i > 0, F.get(all_, i - 1)["p"]["leaf"]), F.get(all_, i + 1)["p"]["leaf"], F.lit(0)).alias("context"))))
-    return docs.where("doc_id is not null").select("doc_id", F.inline(around))
+    return docs.where("doc_id is not null").select("doc_id", F.inline(parsed)).select("doc_id", "line", "p.leaf", "p.parts")
+
+
+def _copies(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``copies`` (2 or more) of the documents that others share most marks with."""
+    triples = lambda w: F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, i + 1), F.get(w, i + 2)))
+    hashes = let(F.split(F.trim("text"), r"[\x20\x09-\x0D]+"), triples)
+    marks = docs.where("doc_id is not null and text is not null").select(
+        "doc_id", F.slice(F.sort_array(F.array_distinct(hashes)), 1, MARKS).alias("marks"))
+    marks = marks.groupBy("doc_id").agg(F.min("marks").alias("marks"))  # repeated rows are one document
+    marks = stage(marks.select("doc_id", F.size("marks").alias("n_marks"), F.explode("marks").alias("mark")), "marks")
+    shared = stage(marks.groupBy("mark").agg(F.count("*").alias("holders")).where("holders > 1"), "shared")
+    met = stage(marks.join(shared.hint("merge"), "mark").select("doc_id", "n_marks", "holders"), "met")
+    most = F.get(F.sort_array(F.collect_list("holders"), asc=False), F.floor(F.max("n_marks") / 2).cast("int"))
+    return met.groupBy("doc_id").agg(most.alias("copies")).where("copies is not null")
 
 
 def recurring_lines(docs: DataFrame, least_docs: int = 5) -> DataFrame:
     """``doc_id`` and ``lines``: the places of its lines to drop, from 0. A template recurs
-    if at least ``least_docs`` documents hold it and it follows half as many different lines."""
+    if at least ``least_docs`` documents hold it, where a group of copies counts as one."""
     lines = stage(_lines(docs), "lines")
     forms = lines.groupBy("leaf", "parts").count()
     common = forms.groupBy("leaf").agg(F.max(F.struct("count", "parts")).alias("m"), F.sum("count").alias("n"))
@@ -60,12 +74,12 @@ def recurring_lines(docs: DataFrame, least_docs: int = 5) -> DataFrame:
     common = stage(common, "common")  # between written tables, Spark can split the join's large keys
     agree = F.size(F.filter(F.zip_with("parts", "common", lambda a, b: a == b), lambda same: same))
     template = F.when(2 * agree >= PARTS, F.xxhash64("leaf")).otherwise(F.xxhash64("leaf", "parts"))
-    placed = stage(lines.join(common.hint("merge"), "leaf").select("doc_id", "line", "context", template.alias("template")), "placed")
-    held = placed.groupBy("template", "doc_id").agg(F.min("context").alias("context"))
-    documents = held.groupBy("template").agg(F.count("*").alias("docs"), F.min("doc_id").alias("first"))
-    documents = documents.where(F.col("docs") >= least_docs)
-    contexts = held.select("template", "context").distinct().groupBy("template").agg(F.count("*").alias("contexts"))
-    recurring = documents.join(contexts.hint("merge"), "template").where("2 * contexts >= docs").select("template", "first")
+    placed = stage(lines.join(common.hint("merge"), "leaf").select("doc_id", "line", template.alias("template")), "placed")
+    copies = stage(_copies(docs), "copies")
+    held = placed.select("doc_id", "template").join(copies.hint("merge"), "doc_id", "left")
+    held = held.groupBy("doc_id", "template").agg((1 / F.coalesce(F.max("copies"), F.lit(1))).alias("share"))
+    documents = held.groupBy("template").agg(F.sum("share").alias("docs"), F.min("doc_id").alias("first"))
+    recurring = documents.where(F.round("docs", 6) >= least_docs).select("template", "first")  # shares add up inexactly
     late = placed.join(recurring.hint("merge"), "template").where("doc_id > first")
     return late.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 

@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from eventlens.llm.line_templates import drop_recurring_lines
 
 
@@ -24,3 +26,21 @@ def test_boilerplate_goes_and_the_rest_stays(spark):
         want.append((i, text, x))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
     assert drop_recurring_lines(df.limit(0)).count() == 0
+
+
+def invented_line(rnd):
+    return " ".join("".join(rnd.choice("aeinorst") for _ in range(rnd.randrange(2, 9))) for _ in range(12))
+
+
+@pytest.mark.parametrize("size", [2, 3])
+def test_blocks_go_wherever_they_stand(spark, size):
+    # Invented blocks of lines in otherwise different invented texts.
+    rnd = random.Random(size)
+    blocks = {at: [invented_line(rnd) for _ in range(size)] for at in (0, 3, 6)}
+    rows, want = [], {}
+    for i in range(60):
+        own, at = [invented_line(rnd) for _ in range(6)], i % 3 * 3
+        rows.append((i, "\n".join(own[:at] + blocks[at] + own[at:])))
+        want[i] = rows[-1][1] if i < 3 else "\n".join(own)
+    got = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
+    assert dict(map(tuple, got.collect())) == want
