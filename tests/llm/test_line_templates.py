@@ -44,3 +44,18 @@ def test_blocks_go_wherever_they_stand(spark, size):
         want[i] = rows[-1][1] if i < 3 else "\n".join(own)
     got = drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
     assert dict(map(tuple, got.collect())) == want
+
+
+def test_copies_do_not_protect_boilerplate(spark):
+    # An invented notice in 20 different texts and in many copies of one more, most with a changed word.
+    rnd = random.Random(4)
+    notice, texts = "All rights reserved.", [[invented_line(rnd) for _ in range(8)] for _ in range(21)]
+    rows = [(i, own[:4], own[4:]) for i, own in enumerate(texts[:20])]
+    for i in range(100, 400):
+        copy = [line.split() for line in texts[20]]
+        copy[rnd.randrange(8)][rnd.randrange(12)] = f"changed{'abc'[i % 3]}"
+        own = [" ".join(words) for words in copy] if i % 4 else texts[20]
+        rows.append((i, own[:4], own[4:]))
+    df = spark.createDataFrame([(i, "\n".join([*a, notice, *b])) for i, a, b in rows], "doc_id long, text string")
+    got = dict(map(tuple, drop_recurring_lines(df.repartition(4)).collect()))
+    assert got == {i: "\n".join([*a, *([] if i else [notice]), *b]) for i, a, b in rows}
