@@ -57,8 +57,8 @@ def repeated_words(hashes: Column) -> Column:
     return let(runs, lambda r: F.when(F.size(F.array_distinct(r)) == F.size(r), 0).otherwise(covered(r)))
 
 
-def text_counts(docs: DataFrame) -> DataFrame:
-    """Counts of every whole text; a null text counts as empty."""
+def text_counts(docs: DataFrame, *carried: Column) -> DataFrame:
+    """Counts of every whole text, and the ``carried`` columns; a null text counts as empty."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     hashed = lambda h: F.struct(
         F.size(h).alias("n_words"), F.size(F.array_distinct(h)).alias("n_distinct_words"), repeated_words(h).alias("n_repeat_words"))
@@ -72,8 +72,9 @@ def text_counts(docs: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit(SYMBOL)).alias("n_symbols"),
         F.regexp_count(text, F.lit("[!?]")).alias("n_calls"),
         F.regexp_count(text, F.lit(r"\p{Lu}")).alias("n_capitals"),
+        *carried,
     )
-    return counts.select("doc_id", *(F.col(c).cast("long").alias(c.split(".")[-1]) for c in (
+    return counts.select("doc_id", *counts.columns[6:], *(F.col(c).cast("long").alias(c.split(".")[-1]) for c in (
         "w.h.n_words", "w.word_chars", "n_symbols", "l.n_dup_lines", "w.h.n_repeat_words", "w.h.n_distinct_words", "l.n_lines",
         "n_calls", "n_capitals")))
 
@@ -101,14 +102,15 @@ def rule_accuracies(patterns: dict[tuple[int | None, ...], int], passes: int = 5
     return right
 
 
-def judge(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
-    """Counts, ``base_failed``, ``kept`` and ``good`` (the probability of good quality) of every document.
+def judge(docs: DataFrame, rules: dict[str, str] = RULES, *carried: Column) -> DataFrame:
+    """Counts, ``base_failed``, ``kept`` and ``good`` (the probability of good quality) of every document,
+    and the ``carried`` columns.
 
     Texts of fewer than 50 words, or with more than half of their words in repeated runs
     of three, fail whatever the votes; null and empty texts are among them. Rows are
     judged one by one: repeated rows and null ids get their own result.
     """
-    counts = stage(text_counts(docs), "counts")
+    counts = stage(text_counts(docs, *carried), "counts")
     votes = counts.select("*", *(F.expr(rule).alias(f"vote_{name}") for name, rule in rules.items()))
     names = [f"vote_{name}" for name in rules]
     patterns = {tuple(row[:-1]): row[-1] for row in votes.where("n_words > 0").groupBy(*names).count().collect()}
@@ -127,5 +129,9 @@ def judged_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents that the rules keep, with all their columns; rows without a ``doc_id`` go."""
-    return docs.join(judge(docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """The documents that the rules keep, with all their columns. Rows without a ``doc_id``
+    cannot be found again by it, so they travel with their counts."""
+    whole = F.when(F.col("doc_id").isNull(), F.struct(*(F.col(f"`{c}`") for c in docs.columns))).alias("_row")
+    kept = judge(docs, RULES, whole).where("kept")
+    named = docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    return named.union(kept.where("doc_id is null").select("_row.*"))

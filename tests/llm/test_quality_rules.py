@@ -45,3 +45,12 @@ def test_a_rule_against_the_others_loses_weight():
     right = rule_accuracies({(1, 1, -1): 80, (-1, -1, 1): 15, (1, 1, 1): 5})
     assert right[0] > 0.9 and right[1] > 0.9 and right[2] == 0.55
     assert rule_accuracies({}) == []
+
+
+def test_rows_without_an_id_are_judged_too(spark):
+    rnd = random.Random(6)
+    good = " ".join("".join(rnd.choice("aeinorst") for _ in range(rnd.randrange(2, 9))) for _ in range(120))
+    rows = [(None, good, 1), (None, "too short", 2), (None, good, 3), (4, good, 4), (5, None, 5)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_words int")
+    got = drop_low_quality(spark, docs, "")
+    assert got.columns == docs.columns and sorted(map(tuple, got.collect()), key=lambda r: r[2]) == [rows[0], rows[2], rows[3]]
