@@ -30,7 +30,7 @@ TARGETS = {"en": 0.55, "de": 0.16, "fr": 0.16, "es": 0.13}
 
 def learn_domains(labelled: DataFrame, domains: list[str], per_domain: int = SAMPLE) -> np.ndarray:
     """Log-probability of each word bucket (rows) in each domain (columns), from up to
-    ``per_domain`` texts of ``labelled`` (``text``, ``domain``) of each."""
+    ``per_domain`` different texts of ``labelled`` (``text``, ``domain``) of each."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(domains), BUCKETS), np.int64)
@@ -43,8 +43,13 @@ def learn_domains(labelled: DataFrame, domains: list[str], per_domain: int = SAM
         at = np.flatnonzero(counts)
         yield pa.record_batch([pa.array(at), pa.array(counts.ravel()[at])], ["cell", "n"])
 
+    def draw(domain: str) -> DataFrame:
+        own = labelled.where(F.col("domain") == domain).select("text", "domain", F.xxhash64("text").alias("place"))
+        last = own.select("place").distinct().orderBy("place").limit(per_domain).agg(F.max("place")).first()[0]
+        return own.where(F.col("place") <= F.lit(last)).dropDuplicates(["place"]).select("text", "domain")
+
     labelled = labelled.select("text", "domain").where("text is not null")
-    drawn = [labelled.where(F.col("domain") == d).orderBy(F.xxhash64("text")).limit(per_domain) for d in domains]
+    drawn = [draw(d) for d in domains]
     counts = np.ones(len(domains) * BUCKETS) * 0.1
     for sample in drawn:
         for cell, n in sample.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from eventlens.llm.mixing import mix, repeat_to_targets
+from eventlens.llm.mixing import learn_domains, mix, repeat_to_targets
 
 
 @pytest.fixture(scope="module")
@@ -31,3 +31,9 @@ def test_repeats_keep_every_document(spark, docs):
     assert out.columns == docs.columns
     assert docs.exceptAll(out).count() == 0 and out.count() > docs.count()
     assert repeat_to_targets(spark, docs.limit(0), "").count() == 0
+
+
+def test_copies_take_one_place_in_the_sample(docs):
+    texts = docs.where("lang = 'en' and text is not null").select("text", F.col("lang").alias("domain"))
+    first = texts.orderBy(F.xxhash64("text")).limit(1).withColumn("_n", F.explode(F.sequence(F.lit(1), F.lit(30)))).drop("_n")
+    assert (learn_domains(texts.union(first), ["en", "de"], 20) == learn_domains(texts, ["en", "de"], 20)).all()
