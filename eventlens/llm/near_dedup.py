@@ -26,8 +26,10 @@ from eventlens.tables import table_path
 
 BANDS, ROWS, MANTISSA = 40, 7, 10
 """At a similarity of 0.85 a pair misses all 40 bands of 7 registers with a chance of 2e-7."""
+MISSED = 2e-7
+"""Lower similarities use the first registers of each band only, so few that no more pairs are missed."""
 SLACK = 0.15
-"""An estimate from 280 registers is off by more than this with a chance below 1e-10."""
+"""An estimate from 280 registers is off by more than this with a chance below 2e-9."""
 
 _BUCKETS = BANDS * ROWS
 _SEEDS = mix64(np.arange(1, 2 * _BUCKETS + 1, dtype=np.uint64)).astype(np.uint32)
@@ -88,15 +90,20 @@ def sketch(docs: DataFrame, size: int = 5) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, schema)
 
 
-def _bands(sketches: DataFrame) -> DataFrame:
-    """One row per document and band: ``band`` (a hash of its registers) and ``doc_id``."""
+def band_rows(percent: int) -> int:
+    """How many registers of a band must agree for documents of this similarity to meet."""
+    return max((r for r in range(1, ROWS + 1) if (1 - (percent / 100) ** r) ** BANDS <= MISSED), default=1)
+
+
+def _bands(sketches: DataFrame, rows: int) -> DataFrame:
+    """One row per document and band: ``band`` (a hash of its first ``rows`` registers) and ``doc_id``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = mix64(np.arange(1, ROWS + 1, dtype=np.uint64)) | np.uint64(1)
+        weights = mix64(np.arange(1, rows + 1, dtype=np.uint64)) | np.uint64(1)
         numbers = mix64(np.arange(BANDS, dtype=np.uint64) + np.uint64(77))
         for batch in batches:
             if batch.num_rows:
-                regs = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, BANDS, ROWS)
+                regs = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, BANDS, ROWS)[:, :, :rows]
                 keys = mix64((regs.astype(np.uint64) * weights).sum(axis=2) ^ numbers).view(np.int64)
                 ids = np.repeat(batch.column(0).to_numpy(), BANDS)
                 yield pa.record_batch([pa.array(keys.ravel()), pa.array(ids)], ["band", "doc_id"])
@@ -169,7 +176,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     firsts = sketches.where("set_key is not null").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     firsts = stage(firsts.select("doc_id", "registers"), "firsts")
 
-    bands = _bands(firsts)
+    bands = _bands(firsts, band_rows(percent))
     groups = bands.groupBy("band").agg(F.min("doc_id").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
     groups = stage(groups, "groups")  # between written tables, Spark can split the join's large keys
     stars = bands.join(groups, "band").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
@@ -213,6 +220,7 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The first document of every near-duplicate group, with all its columns. Rows without a ``doc_id`` stay."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
+    """The first document of every near-duplicate group, with all its columns. Rows without a ``doc_id`` stay.
+    Documents of a similarity of 0.8 or more count as near duplicates."""
+    kept = near_duplicates(docs, percent=80).where("kept and doc_id is not null").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))

@@ -2,7 +2,7 @@ import itertools
 import random
 import re
 
-from eventlens.llm.near_dedup import near_duplicates
+from eventlens.llm.near_dedup import drop_near_duplicates, near_duplicates
 
 
 def brute_force(rows, percent=85, size=5):
@@ -55,3 +55,14 @@ def test_empty_and_odd_rows(spark):
     got = sorted(map(tuple, near_duplicates(spark.createDataFrame(rows, schema)).collect()), key=str)
     assert got == sorted([(None, 2, None, True), (7, 2, 3, False), (7, 2, 3, False), (9, 29996, 8, False), (8, 29997, 8, True),
                           (3, 2, 3, True)], key=str)
+
+
+def test_a_corpus_loses_copies_from_a_similarity_of_four_fifths(spark):
+    # Invented words. 100 shingles each: 90 shared make a similarity of 0.82, 88 of 0.79.
+    rows = []
+    for i, new in enumerate([10, 12] * 5):
+        words = [f"t{i}w{k}" for k in range(104)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:-new] + [f"t{i}n{k}" for k in range(new)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()} == set(range(20)) - {1, 5, 9, 13, 17}
+    assert near_duplicates(docs).where("kept").count() == 20
