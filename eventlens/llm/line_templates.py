@@ -80,6 +80,7 @@ def recurring_lines(docs: DataFrame, least_docs: int = 5) -> DataFrame:
     held = held.groupBy("doc_id", "template").agg((1 / F.coalesce(F.max("copies"), F.lit(1))).alias("share"))
     documents = held.groupBy("template").agg(F.sum("share").alias("docs"), F.min("doc_id").alias("first"))
     recurring = documents.where(F.round("docs", 6) >= least_docs).select("template", "first")  # shares add up inexactly
+    recurring = stage(recurring, "recurring")
     late = placed.join(recurring.hint("merge"), "template").where("doc_id > first")
     return late.groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
 
