@@ -50,7 +50,7 @@ def test_round_trip_keeps_rows_and_columns(spark):
 
 
 def test_cut_ids_and_empty_tables(spark):
-    df = encode(spark.createDataFrame([("中",)], "text string"), tokenizer_file())
+    df = encode(spark.createDataFrame([("ᲊ",)], "text string"), tokenizer_file())
     cut = df.selectExpr("substring(ids, 1, 4) as ids")
     assert "�" in decode(cut, tokenizer_file()).first()["decoded"]
     assert decode(encode(df.limit(0), tokenizer_file()), tokenizer_file()).count() == 0
