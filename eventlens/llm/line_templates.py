@@ -2,8 +2,8 @@
 
 Lines descend a tree of fixed depth: first by their number of words, then by each of the
 first three. Words with digits count as one variable field everywhere. The commonest form
-of a leaf is its template; lines of the leaf that agree with at least half of it belong to
-it, and what differs is taken for variable fields. A template that recurs in many
+of a leaf is its template; lines of the leaf that agree with more than half of what follows
+the leading words belong to it, and what differs is taken for variable fields. A template that recurs in many
 documents is dropped from all but the first of them.
 
 Whole copies of documents repeat their lines too. They are left to document deduplication:
@@ -24,18 +24,20 @@ from eventlens.llm.staging import stage
 from eventlens.tables import table_path
 
 LEADING, PARTS = 3, 8
-"""Words that lead to a leaf, and parts of a line whose agreement is counted."""
+"""Words that lead to a leaf, and parts of the rest of a line whose agreement is counted."""
 MARKS = 16
 """Marks of a document. It counts as one of as many copies as share more than half of them."""
 
 
 def _parsed(line: Column) -> Column:
-    """``leaf`` (hash of word count and leading words) and ``parts`` (hashes of the line's eighths)."""
+    """``leaf`` (hash of word count and leading words) and ``parts`` (hashes of the eighths of the
+    other words; fewer than eight words make a part each)."""
 
     def parse(words: Column) -> Column:
         n = F.size(words)
-        edge = lambda k: F.floor(n * k / PARTS).cast("int")
-        parts = F.array(*(F.hash(F.slice(words, edge(k) + 1, edge(k + 1) - edge(k))) for k in range(PARTS)))
+        edge = lambda k: LEADING + F.floor(F.greatest(n - LEADING, F.lit(0)) * k / PARTS).cast("int")
+        part = lambda a, b: F.when(b > a, F.hash(F.slice(words, a + 1, b - a)))
+        parts = F.array_compact(F.array(*(part(edge(k), edge(k + 1)) for k in range(PARTS))))
         return F.struct(F.xxhash64(n, F.slice(words, 1, LEADING)).alias("leaf"), parts.alias("parts"))
 
     masked = F.regexp_replace(line, r"[^\x20\x09-\x0D]*[0-9][^\x20\x09-\x0D]*", "<*>")
@@ -73,7 +75,7 @@ def recurring_lines(docs: DataFrame, least_docs: int = 5) -> DataFrame:
     common = common.where(F.col("n") >= least_docs).select("leaf", F.col("m.parts").alias("common"))
     common = stage(common, "common")  # between written tables, Spark can split the join's large keys
     agree = F.size(F.filter(F.zip_with("parts", "common", lambda a, b: a == b), lambda same: same))
-    template = F.when(2 * agree >= PARTS, F.xxhash64("leaf")).otherwise(F.xxhash64("leaf", "parts"))
+    template = F.when((2 * agree > F.size("common")) | (F.size("common") == 0), F.xxhash64("leaf")).otherwise(F.xxhash64("leaf", "parts"))
     placed = stage(lines.join(common.hint("merge"), "leaf").select("doc_id", "line", template.alias("template")), "placed")
     copies = stage(_copies(docs), "copies")
     held = placed.select("doc_id", "template").join(copies.hint("merge"), "doc_id", "left")

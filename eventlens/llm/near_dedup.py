@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import connected_components
+from eventlens.llm.id_filter import split_by_ids
 from eventlens.llm.staging import stage
 from eventlens.llm.words import mix64, shingle_hashes, word_slices
 from eventlens.tables import table_path
@@ -181,8 +182,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
     groups = stage(groups, "groups")  # between written tables, Spark can split the join's large keys
     stars = bands.join(groups, "band").where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct()
     stars = stage(stars, "stars")
-    met = stars.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(met, "doc_id", "left_semi")
+    met = stage(stars.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "met")
+    texts, _ = split_by_ids(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), "doc_id", met)
+    texts = texts.join(met, "doc_id", "left_semi")
     texts = stage(texts.groupBy("doc_id").agg(F.min("text").alias("text")), "texts")
     compared = stage(_confirm(stars, texts, size, percent), "compared")
 
@@ -220,7 +222,16 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The first document of every near-duplicate group, with all its columns. Rows without a ``doc_id`` stay.
-    Documents of a similarity of 0.8 or more count as near duplicates."""
-    kept = near_duplicates(docs, percent=80).where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(docs.where("doc_id is null"))
+    """The first document of every near-duplicate group, with all its columns. Documents of a
+    similarity of 0.8 or more count as near duplicates. Of rows with the same ``doc_id`` and
+    text one stays; where a ``doc_id`` names different texts, all of these stay, as do rows
+    without a ``doc_id``. Only documents that may have to go are shuffled."""
+    found = near_duplicates(docs, percent=80)
+    text = F.xxhash64("text")
+    ids = docs.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    repeated = ids.agg(F.count("*").alias("n"), (F.min(text) < F.max(text)).alias("differ")).where("n > 1")
+    repeated = stage(repeated.select("doc_id", "differ"), "repeated")
+    copies = found.where("not kept").select("doc_id").join(repeated.where("differ"), "doc_id", "left_anti")
+    copies = stage(copies.distinct(), "copies")
+    doubtful, clear = split_by_ids(docs, "doc_id", copies.union(repeated.select("doc_id")))
+    return clear.union(doubtful.join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns))

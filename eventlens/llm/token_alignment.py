@@ -19,12 +19,13 @@ import numpy as np
 import pyarrow as pa
 import regex
 import sentencepiece
+import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.llm import perfect_hash
-from eventlens.llm.prefix_bpe import Encoder, Vocabulary, read_vocabulary, tokenizer_file
+from eventlens.llm.prefix_bpe import read_vocabulary, tokenizer_file
 from eventlens.llm.ragged import Numbers, gather, starts_of, sums
 from eventlens.llm.staging import stage
 from eventlens.tables import table_path
@@ -33,9 +34,10 @@ PART = 1 << 22
 """Pairs whose counts a task holds at a time, on average over the parts."""
 BLOCK = 1 << 14
 """Places of a count vector that are added up together."""
-KNOWN = 300_000
+KNOWN = 800_000
 """Sections a task remembers; beyond, it starts afresh."""
 ROWS = 1000
+JOINED = 20_000
 GUARD = "\ue000"
 """A character for private use, which no vocabulary merges with its neighbours."""
 
@@ -66,10 +68,13 @@ class Pieces:
 class Aligner:
     """Sections of texts with their ids and links; ``first`` and ``second`` are the two tokenizers."""
 
-    def __init__(self, vocabulary: Vocabulary, model: bytes) -> None:
-        self.first, self.second = Encoder(vocabulary, special=False), Pieces(model)
-        self.flat = [np.frombuffer(b"".join(tokens), np.uint8) for tokens in (vocabulary[0], self.second.bytes)]
-        self.sizes = [np.array([len(t) for t in tokens]) for tokens in (vocabulary[0], self.second.bytes)]
+    def __init__(self, tokenizer: str, tokens: list[bytes], model: bytes, write: bool = True) -> None:
+        self.first, self.second, self.write = tokenizers.Tokenizer.from_str(tokenizer), Pieces(model), write
+        self.first.encode_special_tokens = True
+        self.first.no_truncation()
+        self.first.no_padding()
+        self.flat = [np.frombuffer(b"".join(known), np.uint8) for known in (tokens, self.second.bytes)]
+        self.sizes = [np.array([len(t) for t in known]) for known in (tokens, self.second.bytes)]
         joins = "".join(map(regex.escape, self.second.joins))
         self.cut = regex.compile(rf"\s*\S+(?:[{joins}]\s*\S*)*|\s+" if joins else r"\s*\S+|\s+")
         self.forget()
@@ -86,7 +91,7 @@ class Aligner:
             self.forget()
         number = self.known.__getitem__
         found = [np.fromiter(map(number, self.cut.findall(" " + text)), np.int64) if text else np.zeros(0, np.int64) for text in texts]
-        self._align(list(self.known)[len(self.groups) :])
+        self._align(list(self.known)[len(self.exact) :])
         sizes = np.array([len(f) for f in found], np.int64)
         every = np.concatenate([*found, np.zeros(0, np.int64)])
         whole = sums((~self.exact[every]).astype(np.int64), sizes) == 0
@@ -95,30 +100,52 @@ class Aligner:
     def _align(self, sections: list[str]) -> None:
         if not sections:
             return
-        a, n_a = self.first.encode(sections)
+        a, n_a = self._first(sections)
         b_lists = self.second.encode(sections)
         n_b = np.array([len(ids) for ids in b_lists])
         b = np.array([i for ids in b_lists for i in ids], np.int64)
-        texts = [s.encode() for s in sections]
+        length = np.array([len(s.encode()) for s in sections])
+        text, starts = np.frombuffer("".join(sections).encode(), np.uint8), starts_of(length)
         exact = np.ones(len(sections), bool)
         for k, (ids, counts) in enumerate(((a, n_a), (b, n_b))):
             sizes = self.sizes[k][ids]
-            data = gather(self.flat[k], starts_of(self.sizes[k])[ids], sizes).tobytes()
-            ends = np.cumsum(sums(sizes, counts))
-            exact &= [data[end - len(t) : end] == t and len(t) == n for t, end, n in zip(texts, ends.tolist(), np.diff(ends, prepend=0))]
+            exact &= sums(sizes, counts) == length
+            same = np.repeat(exact, counts)
+            data = gather(self.flat[k], starts_of(self.sizes[k])[ids[same]], sizes[same])
+            wrong = data != gather(text, starts[exact], length[exact])
+            exact[np.repeat(np.flatnonzero(exact), length[exact])[wrong]] = False
         keep_a, keep_b = np.repeat(exact, n_a), np.repeat(exact, n_b)
         a, b, n_a, n_b = a[keep_a].astype(np.int64), b[keep_b], n_a * exact, n_b * exact
         # Ends of tokens in the bytes of all sections: a link for each stretch between two ends, a group for each common one.
         end_a, end_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
-        ends, common = np.union1d(end_a, end_b), np.intersect1d(end_a, end_b)
-        bytes_ = np.cumsum([len(t) if ok else 0 for t, ok in zip(texts, exact)])
+        bytes_ = np.cumsum(length * exact)
+        has = np.zeros((2, bytes_[-1] + 1), bool)
+        has[0, end_a] = has[1, end_b] = True
+        ends, common = np.flatnonzero(has[0] | has[1]), np.flatnonzero(has[0] & has[1])
         links = np.diff(np.searchsorted(ends, bytes_, "right"), prepend=0)
         groups = np.diff(np.searchsorted(common, bytes_, "right"), prepend=0)
         pairs = a[np.searchsorted(end_a, ends)] << 32 | b[np.searchsorted(end_b, ends)]
         self.pairs = np.concatenate([self.pairs, pairs])
         self.counts = np.concatenate([self.counts, np.stack([n_a, n_b, groups, links], axis=1)])
         self.exact = np.concatenate([self.exact, exact])
-        self.groups += self._written(a, b, end_a, end_b, common, n_a + n_b)
+        if self.write:
+            self.groups += self._written(a, b, end_a, end_b, common, n_a + n_b)
+
+    def _first(self, sections: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The first tokenizer's ids of all sections, and how many each has. It cuts a text before
+        each section, so sections that end in a word are encoded many at a time, as one text."""
+        encode = lambda text: self.first.encode(text, add_special_tokens=False).ids
+        apart = np.array([s[-1].isspace() for s in sections])
+        words = [s for s, own in zip(sections, apart) if not own]
+        joined = np.array([i for at in range(0, len(words), JOINED) for i in encode("".join(words[at : at + JOINED]))], np.int64)
+        single = [encode(s) for s, own in zip(sections, apart) if own]
+        ends = np.cumsum([len(s.encode()) for s in words])
+        counts = np.zeros(len(sections), np.int64)
+        counts[~apart] = np.diff(np.searchsorted(np.cumsum(self.sizes[0][joined]), ends, "right"), prepend=0)
+        counts[apart] = [len(ids) for ids in single]
+        out, own = np.empty(int(counts.sum()), np.int64), np.repeat(apart, counts)
+        out[~own], out[own] = joined, [i for ids in single for i in ids]
+        return out, counts
 
     def _written(self, a, b, end_a, end_b, common, sizes) -> list[str]:
         """Each section's groups as ``a1,a2|b1;a3|b2``."""
@@ -145,7 +172,7 @@ def _count_links(docs: DataFrame, shared, column: str) -> DataFrame:
     """``pair`` and ``links`` of each task: how often its texts link the two ids."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*shared.value)
+        aligner = Aligner(*shared.value, write=False)
         pairs, links = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS):
@@ -239,8 +266,8 @@ def align(docs: DataFrame, first: str, second: str, column: str = "text") -> Dat
     empty string. Special tokens written in a text are plain text. Repeated rows each
     count. Columns with the added names are replaced; an empty table stays empty.
     """
-    with open(second, "rb") as file:
-        shared = docs.sparkSession.sparkContext.broadcast((read_vocabulary(first), file.read()))
+    with open(first, encoding="utf-8") as tokenizer, open(second, "rb") as model:
+        shared = docs.sparkSession.sparkContext.broadcast((tokenizer.read(), read_vocabulary(first)[0], model.read()))
     counted = stage(_count_links(docs, shared, column), "links")
     pairs = stage(counted.select("pair").distinct(), "pairs")
     parts = -(-pairs.count() // PART) or 1

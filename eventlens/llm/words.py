@@ -61,7 +61,7 @@ _tables: dict[str, np.ndarray] = {}
 
 def _powers(base: np.uint64, name: str, n: int) -> np.ndarray:
     """The first powers of an odd number modulo 2^64, kept for the next slice."""
-    if len(_tables.get(name, ())) < n:
+    if name not in _tables or len(_tables[name]) < n:
         out = np.full(n, base, np.uint64)
         out[:1] = 1
         _tables[name] = np.multiply.accumulate(out)

@@ -59,3 +59,11 @@ def test_copies_do_not_protect_boilerplate(spark):
     df = spark.createDataFrame([(i, "\n".join([*a, notice, *b])) for i, a, b in rows], "doc_id long, text string")
     got = dict(map(tuple, drop_recurring_lines(df.repartition(4)).collect()))
     assert got == {i: "\n".join([*a, *([] if i else [notice]), *b]) for i, a, b in rows}
+
+
+def test_different_short_lines_with_the_same_first_words_stay(spark):
+    # Invented lines.
+    ends = ["see my mother", "buy fresh bread", "find a doctor", "hear the band", "post two letters", "swim", "sleep early", "read old books"]
+    rows = [(i, f"I went to {end}\nThe end") for i, end in enumerate(ends)]
+    found = {r.doc_id: r.text for r in drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: text if i == 0 else text.split("\n")[0] for i, text in rows}

@@ -2,6 +2,7 @@ import itertools
 import random
 import re
 
+from eventlens.llm.id_filter import split_by_ids
 from eventlens.llm.near_dedup import drop_near_duplicates, near_duplicates
 
 
@@ -66,3 +67,25 @@ def test_a_corpus_loses_copies_from_a_similarity_of_four_fifths(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()} == set(range(20)) - {1, 5, 9, 13, 17}
     assert near_duplicates(docs).where("kept").count() == 20
+
+
+def test_different_texts_of_one_id_all_stay(spark):
+    # Invented words.
+    long = lambda name: " ".join(f"{name}{i}" for i in range(40))
+    rows = [(1, long("a"), "x"), (1, long("b"), "x"), (1, long("b"), "x"), (2, long("c"), "x"), (2, long("c"), "x"), (3, long("c"), "x"),
+            (None, long("c"), "x"), (None, None, "x"), (4, None, "x"), (5, long("d"), "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string").repartition(3)
+    left = drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    want = [rows[i] for i in (0, 1, 3, 6, 7, 8, 9)]
+    assert sorted(map(tuple, left.collect()), key=str) == sorted(want, key=str)
+
+
+def test_rows_are_told_apart_by_id(spark):
+    df = spark.range(5000).selectExpr("if(id = 0, null, id) as id", "id as place")
+    ids = df.where("id % 7 = 0").selectExpr("id as other")
+    among, apart = split_by_ids(df, "id", ids)
+    assert among.columns == df.columns
+    found, left = {r.id for r in among.collect()}, {r.id for r in apart.collect()}
+    assert {i for i in range(7, 5000, 7)} <= found and len(found) < 800 and None in left
+    assert len(found) + len(left) == 5000
