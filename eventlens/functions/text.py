@@ -50,9 +50,8 @@ def string_hash(c: str | Column) -> Column:
 # The same hash as a SQL function body, so it can be registered by name.
 STRING_HASH_SQL = """
 CASE WHEN s IS NULL THEN NULL WHEN s = '' THEN 0 ELSE CAST(aggregate(
-  sequence(0, length(hex(encode(s, 'UTF-16BE'))) div 4 - 1), 0L,
-  (h, i) -> pmod(h * 31 + CAST(conv(substring(hex(encode(s, 'UTF-16BE')), i * 4 + 1, 4), 16, 10) AS BIGINT),
-                 4294967296L),
+  regexp_extract_all(hex(encode(s, 'UTF-16BE')), '.{4}', 0), 0L,
+  (h, unit) -> pmod(h * 31 + CAST(conv(unit, 16, 10) AS BIGINT), 4294967296L),
   h -> CASE WHEN h >= 2147483648L THEN h - 4294967296L ELSE h END) AS INT) END
 """
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.operators.sequence import time_bucket
@@ -110,3 +110,27 @@ def window_cogroup(
         .agg(F.sort_array(F.collect_list("_l")).alias("left"), F.sort_array(F.collect_list("_r")).alias("right"))
         .withColumnRenamed("_k", key)
     )
+
+
+def latest_before(left: DataFrame, right: DataFrame, on: str, left_ms: str, right_ms: str, within_ms: int,
+                  right_id: str, carry: str, out: str = "latest") -> DataFrame:
+    """``left`` with ``out``: a struct holding ``carry`` of the latest right row with the same
+    ``on`` (of equal times, that of the greatest ``right_id``) at most ``within_ms`` before, or null.
+
+    Both sides are sorted together per key and stretch of ``within_ms``, where each right
+    row also stands in the next stretch: no pairs are built, and a busy key spreads over its
+    stretches. A left row without key or time has none; every left row stays once.
+    """
+    stretch = lambda c: F.floor(c / within_ms)
+    found = F.struct(F.col(right_ms).alias("at"), F.col(carry).alias(carry))
+    r = right.where(F.col(on).isNotNull()).select(
+        F.lit(None).cast(left.select(F.struct("*")).schema[0].dataType).alias("l"), F.col(on).alias("k"), F.col(right_ms).alias("t"),
+        F.col(right_id).alias("i"), found.alias("r"), F.explode(F.array(*(stretch(F.col(right_ms)) + d for d in (0, 1)))).alias("s"))
+    rows = left.select(
+        F.struct("*").alias("l"), F.col(on).alias("k"), F.col(left_ms).alias("t"), F.lit(None).cast(right.schema[right_id].dataType).alias("i"),
+        F.lit(None).cast(r.schema["r"].dataType).alias("r"), stretch(F.col(left_ms)).alias("s"))
+    w = Window.partitionBy("k", "s").orderBy("t", F.col("l").isNotNull(), "i").rowsBetween(Window.unboundedPreceding, 0)
+    last = F.last("r", ignorenulls=True).over(w)
+    seen = r.unionByName(rows).withColumn("r", last).where("l is not null")
+    near = F.when(F.col("k").isNotNull() & (F.col("r.at") >= F.col("t") - within_ms), F.struct(F.col(f"r.{carry}").alias(carry)))
+    return seen.select("l.*", near.alias(out))

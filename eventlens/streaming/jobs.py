@@ -142,7 +142,9 @@ def _consecutive_failures():
         ends = ends[ok]
         out = list(zip([key[0]] * len(ends), ids[ends - 2].tolist(), ts[ends - 2].tolist(),
                        ts[ends - 1].tolist(), ts[ends].tolist()))
-        tail = seq.iloc[max(0, len(seq) - (steps - 1)):]
+        # Only failures since the last success can still begin a match.
+        since = np.flatnonzero(~fails)
+        tail = seq.iloc[max(0, len(seq) - (steps - 1), since[-1] + 1 if len(since) else 0):]
         if len(buf) or len(tail):
             state.update(tuple(keyed.frame_to_state(buf, _LOGIN_COLS) + keyed.frame_to_state(tail, _LOGIN_COLS)))
             if len(buf):

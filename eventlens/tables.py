@@ -122,12 +122,14 @@ SCHEMAS: dict[str, T.StructType] = {
     "offset_ledger": OFFSET_LEDGER,
     "url_rules": URL_RULES,
     "text_lines": TEXT_LINES,
+    "rush_clicks": CLICK_EVENTS,
 }
 
 # Columns whose equal values mark redelivered copies of one record.
 IDENTITY = {
     "click_events": ["click_id"],
     "login_events": ["login_id"],
+    "rush_clicks": ["click_id"],
 }
 
 

@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "click_events", "login_events", "site_users", "user_orders", "app_payments", "provider_receipts",
-    "account_txns", "log_records", "offset_ledger", "url_rules", "text_lines",
+    "account_txns", "log_records", "offset_ledger", "url_rules", "text_lines", "rush_clicks",
 ]
 
 
