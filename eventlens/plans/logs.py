@@ -2,34 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.sequence import with_position
 from eventlens.session import fresh_dir, has_parts
 from eventlens.sources import log as L
-from eventlens.streaming.runner import run_to_files
-from eventlens.tables import LOG_RECORDS, clicks, read_table, stream_table, table_path
+from eventlens.sources.topic import follow
+from eventlens.tables import LOG_RECORDS, clicks, read_table, table_path
 
 CLICK_TOPIC = "click-log"
 CLICK_PARTITIONS = 9
+ORDER_TOPIC = "order-events"
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "log_records")
 
 
-def topic_ingest(spark: SparkSession, root: str, start: str = L.EARLIEST) -> DataFrame:
+def topic_ingest(spark: SparkSession, root: str, start: str = L.EARLIEST, out: str | None = None,
+                 checkpoint: str | None = None) -> DataFrame:
     """Subscribe to the click topic and land its records as text with their position.
-    The archive is read as a stream, so consumed offsets live in the checkpoint and a
-    rerun only reads what it has not read yet."""
-    stream = L.as_text(L.subscribe_archive(stream_table(spark, table_path(root, "log_records"), "log_records"),
-                                           CLICK_TOPIC, L.EARLIEST))
-    if start == L.LATEST:
-        stream = stream.limit(0)
-    out, chk = fresh_dir(spark, "topic-ingest"), fresh_dir(spark, "topic-ingest-chk")
-    run_to_files(stream.drop("topic"), out, chk)
-    return spark.read.parquet(out).select("partition", "offset", "ts", "key_text", "value_text")
+
+    A job that runs again passes the same ``out`` and ``checkpoint`` folders and reads only
+    what is new; without them, a new subscription is opened. ``latest`` leaves out the
+    records stored before the subscription."""
+    out = out or fresh_dir(spark, "topic-ingest")
+    follow(spark, table_path(root, "log_records"), CLICK_TOPIC, out, checkpoint or fresh_dir(spark, "topic-ingest-chk"), start)
+    return L.as_text(spark.read.schema(LOG_RECORDS).parquet(out)).drop("topic")
+
+
+def order_message() -> Column:
+    """An order as a JSON message: its UTC time in whole seconds and its buyer."""
+    at = F.date_format(F.timestamp_millis("ts_ms"), "yyyy-MM-dd HH:mm:ss")
+    return F.to_json(F.struct(at.alias("create_date"), F.col("user_name").alias("task_node")))
+
+
+def received_orders(spark: SparkSession, out: str) -> DataFrame:
+    """The order messages that a subscription has written to ``out``, taken apart again."""
+    records = L.as_text(spark.read.schema(LOG_RECORDS).parquet(out))
+    message = F.from_json("value_text", "create_date string, task_node string")
+    return records.select(F.col("key_text").alias("order_id"), "partition", "offset", message.alias("m")).select(
+        "order_id", "partition", "offset", "m.create_date", "m.task_node")
 
 
 def publish_records(spark: SparkSession, root: str) -> DataFrame:
