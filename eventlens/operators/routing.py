@@ -42,13 +42,14 @@ def write_tap(df: DataFrame, predicate: Column, path: str, fmt: str = "parquet")
 
 def expand_cases(df: DataFrame, cases: Sequence[tuple[Column, Column]], out: str = "out") -> DataFrame:
     """Conditional flat map: for the first matching case emit its value; rows matching
-    no case emit nothing."""
-    expr = None
+    no case emit nothing and are filtered out first."""
+    expr, some = None, F.lit(False)
     for pred, value in cases:
         cond = F.coalesce(pred, F.lit(False))
+        some = some | cond
         expr = F.when(cond, F.array(value)) if expr is None else expr.when(cond, F.array(value))
     expr = expr.otherwise(F.array().cast("array<string>"))
-    return df.select("*", F.explode(expr).alias(out))
+    return df.where(some).select("*", F.explode(expr).alias(out))
 
 
 def spread(df: DataFrame, n: int) -> DataFrame:

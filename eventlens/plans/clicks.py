@@ -48,7 +48,7 @@ SELECT click_id, user_name, url, ts_ms, arrival_ms FROM click_events WHERE conta
 
 def long_url_clicks(spark: SparkSession, root: str, min_len: int = 200) -> DataFrame:
     """Clicks with URLs longer than ``min_len`` code points, excluding the crawler."""
-    c = clicks(spark, root).withColumn("url_len", code_points("url"))
+    c = clicks(spark, root, "click_id", "user_name", "url").withColumn("url_len", code_points("url"))
     return c.filter((F.col("url_len") > min_len) & (F.col("user_name") != CRAWLER)).select(
         "click_id", "user_name", F.col("url_len").cast("int").alias("url_len")
     )
@@ -96,7 +96,7 @@ FROM (SELECT DISTINCT * FROM click_events)
 def url_string_hash(spark: SparkSession, root: str) -> DataFrame:
     """32-bit string hash of each click's URL through a function registered for SQL."""
     name = register_string_hash(spark, "string_hash")
-    clicks(spark, root).createOrReplaceTempView("distinct_clicks")
+    clicks(spark, root, "click_id", "url").createOrReplaceTempView("distinct_clicks")
     return spark.sql(f"SELECT click_id, url, {name}(url) AS url_hash FROM distinct_clicks")
 
 
@@ -110,7 +110,7 @@ FROM t, LATERAL (SELECT unnest(generate_series(1, len(parts))) AS i)
 
 def url_parts(spark: SparkSession, root: str) -> DataFrame:
     """Lateral table function: one row per '&'-separated piece of each URL."""
-    c = clicks(spark, root).filter(F.col("url").isNotNull())
+    c = clicks(spark, root, "click_id", "user_name", "url").filter(F.col("url").isNotNull())
     return c.select(
         "click_id", "user_name", F.posexplode(split_fields("url", "&")).alias("pos0", "piece")
     ).select("click_id", "user_name", (F.col("pos0") + 1).cast("int").alias("pos"), "piece")
@@ -145,7 +145,7 @@ SELECT click_id, CAST(length(url) AS INTEGER) AS url_len FROM (SELECT DISTINCT *
 
 def expand_cases(spark: SparkSession, root: str) -> DataFrame:
     """Crawler clicks give their rendered record, checkout clicks the user name, others nothing."""
-    c = clicks(spark, root)
+    c = clicks(spark, root, "click_id", "user_name", "url", "ts_ms")
     cases = [
         (F.col("user_name") == CRAWLER, click_record("user_name", "url", "ts_ms")),
         (F.col("url") == "/checkout", F.col("user_name")),
