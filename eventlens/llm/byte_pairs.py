@@ -221,11 +221,13 @@ def encode(docs: DataFrame, ranks: str, column: str = "text") -> DataFrame:
     ``ids`` is replaced.
     """
     tokens = read_ranks(ranks)
-    shared = docs.sparkSession.sparkContext.broadcast((tokens, PairTable.of(tokens)))
+    pairs = PairTable.of(tokens)
+    shared = docs.sparkSession.sparkContext.broadcast((tokens, pairs.keys, pairs.ids))
     docs = docs.drop("ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(*shared.value)
+        tokens, keys, ids = shared.value
+        encoder = Encoder(tokens, PairTable(keys, ids))
         for batch in batches:
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -112,12 +113,14 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, column: str = "toxic", pe
 
 def score_texts(docs: DataFrame, model, threshold: float) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` of every row; null texts count as
-    empty. ``model`` has a method ``score`` from a text column to probabilities."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    empty. ``model`` has a method ``score`` from a text column to probabilities. It travels
+    with its code, so workers need no copy of this package."""
+    shared = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = cloudpickle.loads(shared.value)
         for batch in batches:
-            yield pa.record_batch([batch.column(0), pa.array(shared.value.score(batch.column(1)))], ["doc_id", "score"])
+            yield pa.record_batch([batch.column(0), pa.array(model.score(batch.column(1)))], ["doc_id", "score"])
 
     scored = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, score double")
     return scored.select(
