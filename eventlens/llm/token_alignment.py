@@ -13,19 +13,21 @@ of pairs each, so memory does not depend on the corpus. Common vocabularies need
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
 import sentencepiece
+import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.llm import perfect_hash
-from eventlens.llm.prefix_bpe import read_vocabulary, tokenizer_file
+from eventlens.llm.prefix_bpe import Encoder, Vocabulary, read_vocabulary, tokenizer_file
 from eventlens.llm.ragged import Numbers, gather, starts_of, sums
 from eventlens.llm.staging import stage
 from eventlens.tables import table_path
@@ -40,6 +42,21 @@ ROWS = 1000
 JOINED = 20_000
 GUARD = "\ue000"
 """A character for private use, which no vocabulary merges with its neighbours."""
+BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+"""White space as Unicode has it; Python's own class holds four control characters more."""
+PIECES = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
+"""How byte-level tokenizers split texts, without steps back inside a word."""
+
+
+def ids_by_rank(vocabulary: Vocabulary) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if the merge list can be left out: joining the neighbours
+    that make the token of the lowest id gives the same ids. That holds if ids rise with the
+    merges, each makes another token, and merging any token's own bytes leads to it."""
+    tokens, merges, special = vocabulary
+    ids = {token: i for i, token in enumerate(tokens) if token and i not in special.values()}
+    made = [new for _, _, new in merges]
+    reached = Encoder(vocabulary, special=False).whole
+    return ids if made == sorted(set(made)) and reached == ids and all(bytes([b]) in ids for b in range(256)) else None
 
 
 class Pieces:
@@ -53,7 +70,7 @@ class Pieces:
                       for i, n in zip(ids, names)]
         shown = [n.replace("▁", " ") for i, n in zip(ids, names) if not self.model.is_byte(i)]
         # White space that some piece joins to the word before it.
-        self.joins = sorted({c for n in shown for c in regex.findall(r"(?<=\S)\s", n)})
+        self.joins = sorted({c for n in shown for c in re.findall(f"(?<=[^{BLANK}])[{BLANK}]", n)})
         if " " in self.joins or any(GUARD in n for n in shown):
             raise ValueError("the model has pieces across words")
         self.guard = len(self.model.encode(GUARD))
@@ -68,15 +85,18 @@ class Pieces:
 class Aligner:
     """Sections of texts with their ids and links; ``first`` and ``second`` are the two tokenizers."""
 
-    def __init__(self, tokenizer: str, tokens: list[bytes], model: bytes, write: bool = True) -> None:
+    def __init__(self, tokenizer: str, tokens: list[bytes], ranks: dict[bytes, int] | None, model: bytes, write: bool = True) -> None:
         self.first, self.second, self.write = tokenizers.Tokenizer.from_str(tokenizer), Pieces(model), write
         self.first.encode_special_tokens = True
         self.first.no_truncation()
         self.first.no_padding()
+        self.ranked = ranks and tiktoken.Encoding("first", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={})
+        self.familiar: set[str] = set()
         self.flat = [np.frombuffer(b"".join(known), np.uint8) for known in (tokens, self.second.bytes)]
         self.sizes = [np.array([len(t) for t in known]) for known in (tokens, self.second.bytes)]
-        joins = "".join(map(regex.escape, self.second.joins))
-        self.cut = regex.compile(rf"\s*\S+(?:[{joins}]\s*\S*)*|\s+" if joins else r"\s*\S+|\s+")
+        joins = "".join(map(re.escape, self.second.joins))
+        more = f"(?:[{joins}][{BLANK}]*[^{BLANK}]*)*" if joins else ""
+        self.cut = re.compile(f"[{BLANK}]*[^{BLANK}]+{more}|[{BLANK}]+")
         self.forget()
 
     def forget(self) -> None:
@@ -134,11 +154,10 @@ class Aligner:
     def _first(self, sections: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The first tokenizer's ids of all sections, and how many each has. It cuts a text before
         each section, so sections that end in a word are encoded many at a time, as one text."""
-        encode = lambda text: self.first.encode(text, add_special_tokens=False).ids
         apart = np.array([s[-1].isspace() for s in sections])
         words = [s for s, own in zip(sections, apart) if not own]
-        joined = np.array([i for at in range(0, len(words), JOINED) for i in encode("".join(words[at : at + JOINED]))], np.int64)
-        single = [encode(s) for s, own in zip(sections, apart) if own]
+        joined = np.array([i for at in range(0, len(words), JOINED) for i in self._ids("".join(words[at : at + JOINED]))], np.int64)
+        single = [self._ids(s) for s, own in zip(sections, apart) if own]
         ends = np.cumsum([len(s.encode()) for s in words])
         counts = np.zeros(len(sections), np.int64)
         counts[~apart] = np.diff(np.searchsorted(np.cumsum(self.sizes[0][joined]), ends, "right"), prepend=0)
@@ -147,6 +166,17 @@ class Aligner:
         out[~own], out[own] = joined, [i for ids in single for i in ids]
         return out, counts
 
+    def _ids(self, text: str) -> list[int]:
+        """The first tokenizer's ids. Libraries differ in the characters that they know as letters;
+        texts with any too new for Python's tables go to the tokenizer itself."""
+        if self.ranked:
+            new = set() if text.isascii() else set(text) - self.familiar
+            unknown = {c for c in new if unicodedata.category(c) == "Cn"}
+            self.familiar |= new - unknown
+            if not unknown:
+                return self.ranked.encode_ordinary(text)
+        return self.first.encode(text, add_special_tokens=False).ids
+
     def _written(self, a, b, end_a, end_b, common, sizes) -> list[str]:
         """Each section's groups as ``a1,a2|b1;a3|b2``."""
         ids = np.concatenate([a, b])
@@ -267,7 +297,8 @@ def align(docs: DataFrame, first: str, second: str, column: str = "text") -> Dat
     count. Columns with the added names are replaced; an empty table stays empty.
     """
     with open(first, encoding="utf-8") as tokenizer, open(second, "rb") as model:
-        shared = docs.sparkSession.sparkContext.broadcast((tokenizer.read(), read_vocabulary(first)[0], model.read()))
+        vocabulary = read_vocabulary(first)
+        shared = docs.sparkSession.sparkContext.broadcast((tokenizer.read(), vocabulary[0], ids_by_rank(vocabulary), model.read()))
     counted = stage(_count_links(docs, shared, column), "links")
     pairs = stage(counted.select("pair").distinct(), "pairs")
     parts = -(-pairs.count() // PART) or 1
