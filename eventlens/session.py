@@ -83,7 +83,7 @@ def is_file(spark: SparkSession, path: str) -> bool:
 def has_parts(spark: SparkSession, path: str) -> bool:
     """Whether a table folder holds any written part, directly or in partition folders.
     Only its absence means "no table yet": a table that is there but damaged must fail."""
-    for pattern in (f"{path}/part-*", f"{path}/*=*/part-*"):
+    for pattern in (f"{path}/part-*", f"{path}/*=*/part-*", f"{path}/*=*/*=*/part-*"):
         at, files = _files(spark, pattern)
         if len(files.globStatus(at) or ()):
             return True

@@ -6,11 +6,11 @@ import inspect
 
 import pytest
 
-from eventlens.plans import clicks, files, leaders, logs, orders, patterns, profiles, revenue, rules, text, traffic, users
+from eventlens.plans import clicks, corrections, files, leaders, logs, orders, pages, patterns, profiles, revenue, rules, text, traffic, users
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
-MODULES = [clicks, files, leaders, logs, orders, patterns, profiles, revenue, rules, text, traffic, users]
+MODULES = [clicks, corrections, files, leaders, logs, orders, pages, patterns, profiles, revenue, rules, text, traffic, users]
 # Jobs whose function name differs from the name of their SQL.
 RENAMED = {"word_count": "word_count_table"}
 # SQL that some odd table legitimately leaves without rows.
