@@ -1,102 +1,52 @@
 """Streams of results that depend on a user's earlier clicks.
 
-Clicks wait in the user's state until the watermark has passed them, or the end of their
-window, so that what is released is complete and in event order. Beside the waiting
-clicks, the state holds the number of clicks so far and the few last ones that later
-results still look at. Every result is written once, also across a restart.
+A click is numbered once the watermark has passed it, or the end of its window, so that
+numbers are final and in event order. Of each user, only the last few clicks are kept with
+their numbers: as many as later results look at.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-
-from eventlens.streaming import keyed
-from eventlens.streaming.jobs import distinct_by, timed
-from eventlens.streaming.runner import run_to_files
-
-DELAY_MS = 10_000
-_COLS = ["ts_ms", "click_id", "url"]
-_TYPES = {"ts_ms": "int64", "click_id": "int64", "url": "object"}
-STATE = ("buf_ts array<long>, buf_id array<long>, buf_url array<string>, "
-         "tail_ts array<long>, tail_id array<long>, tail_url array<string>, seen long, first_ms long")
-
-
-@dataclass(frozen=True)
-class History:
-    """A user's clicks in event order: a few known ones, then from ``new`` on those just released."""
-
-    ts: np.ndarray
-    ids: np.ndarray
-    urls: list[str | None]
-    new: int
-    seen: int
-    """Clicks before the first new one, over all time."""
-    first_ms: int
-
-    def times(self) -> pd.Series:
-        return pd.Series(pd.to_datetime(self.ts, unit="ms"))
-
-
-def _released(derive: Callable[[History], pd.DataFrame], window_ms: int, tail_rows: int, tail_ms: int):
-    """State function that hands released clicks to ``derive``, whole windows of ``window_ms``
-    at a time, after the last ``tail_rows`` earlier clicks and those of the last ``tail_ms``."""
-
-    def fn(key: tuple, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        st = state.getOption
-        buf = keyed.frame_from_state(list(st[0:3]) if st else [], _COLS, _TYPES)
-        tail = keyed.frame_from_state(list(st[3:6]) if st else [], _COLS, _TYPES)
-        seen, first_ms = (int(st[6]), int(st[7])) if st else (0, 0)
-        buf = keyed.merge_buffer(buf, rows, _COLS)
-        wm = state.getCurrentWatermarkMs()
-        done, buf = keyed.release(buf, wm - wm % window_ms, "ts_ms", ["ts_ms", "click_id"])
-        result = None
-        if len(done):
-            first_ms = first_ms if seen else int(done["ts_ms"].iat[0])
-            both = pd.concat([tail, done], ignore_index=True) if len(tail) else done
-            ts = both["ts_ms"].to_numpy(np.int64)
-            history = History(ts, both["click_id"].to_numpy(np.int64), both["url"].tolist(), len(tail), seen, first_ms)
-            result = derive(history)
-            result.insert(0, "user_name", key[0])
-            seen += len(done)
-            recent = np.searchsorted(ts, ts[-1] - tail_ms) if tail_ms else len(ts)
-            tail = both.iloc[min(int(recent), max(0, len(ts) - tail_rows)):]
-        state.update((*keyed.frame_to_state(buf, _COLS), *keyed.frame_to_state(tail, _COLS), seen, first_ms))
-        if len(buf):
-            oldest = int(buf["ts_ms"].min())
-            state.setTimeoutTimestamp(oldest - oldest % window_ms + window_ms - 1)
-        if result is not None:
-            yield result
-
-    return fn
-
-
-def _run(clicks: DataFrame, out: str, checkpoint: str, derive: Callable[[History], pd.DataFrame], schema: str,
-         window_ms: int = 1, tail_rows: int = 0, tail_ms: int = 0) -> None:
-    # A click is late once its window has closed; Spark also drops those at the watermark itself.
-    delay = f"{DELAY_MS + window_ms} milliseconds"
-    c = distinct_by(timed(clicks, delay=delay), "click_id").select("user_name", "ts", *_COLS)
-    results = c.groupBy("user_name").applyInPandasWithState(
-        _released(derive, window_ms, tail_rows, tail_ms), f"user_name string, {schema}", STATE, "append", "EventTimeTimeout")
-    run_to_files(results, out, checkpoint)
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from eventlens.functions.time import event_time
+from eventlens.streaming.ordered import Derived, run_ordered
+
+CLICK = ["user_name", "ts_ms", "click_id", "url"]
+NUMBERS = "seq long, first_ms long"
+
+
+def _in_order() -> WindowSpec:
+    return Window.partitionBy("user_name").orderBy("ts_ms", "click_id")
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Set ``seq``, the click's number among all of the user's, and ``first_ms``, the time of the first."""
+    before = F.coalesce(F.first("seq").over(_in_order()), F.lit(1)) - 1
+    first = F.first(F.coalesce("first_ms", "ts_ms")).over(_in_order())
+    return rows.withColumns({"seq": (before + F.row_number().over(_in_order())).cast("long"), "first_ms": first})
+
+
+def _last(rows: int) -> Column:
+    """Whether a click is one of the user's last ``rows``."""
+    return F.lead("ts_ms", rows).over(_in_order()).isNull()
 
 
 def running_user_profile(clicks: DataFrame, out: str, checkpoint: str, recent: int = 5) -> None:
     """For every click: the user's clicks so far, previous click time and last ``recent`` URLs."""
 
-    def derive(h: History) -> pd.DataFrame:
-        times = h.times()
-        return pd.DataFrame({
-            "click_id": h.ids, "ts": times, "n_so_far": h.seen - h.new + 1 + np.arange(len(h.ts)), "prev_ts": times.shift(1),
-            "recent_urls": [h.urls[max(0, i - recent + 1) : i + 1] for i in range(len(h.ts))],
-        })[h.new :]
+    def derive(rows: DataFrame, since: int, now: int) -> Derived:
+        # Structs, as lists leave out nulls.
+        urls = F.collect_list(F.struct("url")).over(_in_order().rowsBetween(1 - recent, 0))
+        facts = _numbered(rows).withColumns({
+            "prev_ms": F.lag("ts_ms").over(_in_order()), "recent_urls": urls["url"], "last": _last(max(1, recent - 1))})
+        found = facts.where(F.col("due_ms") >= since).select(
+            "user_name", "click_id", event_time("ts_ms").alias("ts"), F.col("seq").alias("n_so_far"),
+            event_time("prev_ms").alias("prev_ts"), "recent_urls")
+        return facts, found, facts.where("last")
 
-    _run(clicks, out, checkpoint, derive, "click_id long, ts timestamp, n_so_far long, prev_ts timestamp, recent_urls array<string>",
-         tail_rows=max(1, recent - 1))
+    run_ordered(clicks.select(CLICK), derive, out, checkpoint, kept=NUMBERS)
 
 
 def click_features(clicks: DataFrame, out: str, checkpoint: str, rows: int = 4, range_ms: int = 3_000,
@@ -104,25 +54,26 @@ def click_features(clicks: DataFrame, out: str, checkpoint: str, rows: int = 4,
     """For every click: mean event time over the last ``rows`` clicks and over ``range_ms``, the
     user's mean gap so far, and the previous URL if less than ``ttl_ms`` old. Means drop the remainder."""
 
-    def derive(h: History) -> pd.DataFrame:
-        sums = np.concatenate([[0], np.cumsum(h.ts - h.ts[0])])
-        at = np.arange(h.new, len(h.ts))
-        ts, event_no = h.ts[at], h.seen + 1 + np.arange(len(at))
+    def derive(clicks: DataFrame, since: int, now: int) -> Derived:
+        by_time = Window.partitionBy("user_name").orderBy("ts_ms").rangeBetween(-range_ms, 0)
 
-        def mean(start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-            return (sums[stop] - sums[start]) // (stop - start) + h.ts[0]
+        def mean(frame: WindowSpec) -> Column:
+            # Distances from the click itself keep the sum small.
+            total, n = F.sum(F.col("ts_ms") - F.col("first_ms")).over(frame), F.count(F.lit(1)).over(frame)
+            return F.col("first_ms") + F.floor((total - F.pmod(total, n)) / n).cast("long")
 
-        last = [h.urls[i - 1] if i and h.ts[i] - h.ts[i - 1] < ttl_ms else None for i in at]
-        return pd.DataFrame({
-            "click_id": h.ids[at], "ts": pd.to_datetime(ts, unit="ms"), "event_no": event_no,
-            "avg_rows_ms": mean(np.maximum(0, at - rows + 1), at + 1),
-            "avg_range_ms": mean(np.searchsorted(h.ts, ts - range_ms), np.searchsorted(h.ts, ts, "right")),
-            "mean_gap_ms": (ts - h.first_ms) // event_no, "last_url": pd.Series(last, dtype=object),
-        })
+        facts = _numbered(clicks)
+        recent = F.col("ts_ms") - F.lag("ts_ms").over(_in_order()) < ttl_ms
+        facts = facts.withColumns({
+            "avg_rows_ms": mean(_in_order().rowsBetween(1 - rows, 0)), "avg_range_ms": mean(by_time),
+            "last_url": F.when(recent, F.lag("url").over(_in_order())),
+            "last": _last(max(1, rows - 1)) | (F.col("ts_ms") >= now - range_ms)})
+        found = facts.where(F.col("due_ms") >= since).select(
+            "user_name", "click_id", event_time("ts_ms").alias("ts"), F.col("seq").alias("event_no"), "avg_rows_ms",
+            "avg_range_ms", F.expr("(ts_ms - first_ms) div seq").alias("mean_gap_ms"), "last_url")
+        return facts, found, facts.where("last")
 
-    _run(clicks, out, checkpoint, derive,
-         "click_id long, ts timestamp, event_no long, avg_rows_ms long, avg_range_ms long, mean_gap_ms long, last_url string",
-         tail_rows=max(1, rows - 1), tail_ms=range_ms)
+    run_ordered(clicks.select(CLICK), derive, out, checkpoint, kept=NUMBERS)
 
 
 CLICK_FEATURES_SQL = """
@@ -140,31 +91,37 @@ FROM w
 """
 
 
-def _windows(h: History, size_ms: int) -> tuple[pd.DataFrame, np.ndarray, np.ndarray]:
-    """The bounds of the released windows, the place of each one's first click, and its clicks."""
-    starts, first, counts = np.unique(h.ts - h.ts % size_ms, return_index=True, return_counts=True)
-    bounds = {"window_start": pd.to_datetime(starts, unit="ms"), "window_end": pd.to_datetime(starts + size_ms, unit="ms")}
-    return pd.DataFrame(bounds), first, counts
+def window_end(size_ms: int) -> Column:
+    """The last millisecond of the window that holds a row."""
+    return F.col("ts_ms") - F.pmod("ts_ms", F.lit(size_ms)) + size_ms - 1
+
+
+def _bounds(size_ms: int) -> list[Column]:
+    end = F.col("due_ms") + 1
+    return [event_time(end - size_ms).alias("window_start"), event_time(end).alias("window_end")]
 
 
 def cumulative_user_counts(clicks: DataFrame, out: str, checkpoint: str, size_ms: int = 10_000) -> None:
     """When a window closes: each user's clicks in it and all their clicks up to its end."""
 
-    def derive(h: History) -> pd.DataFrame:
-        bounds, _, counts = _windows(h, size_ms)
-        return bounds.assign(window_cnt=counts, total_cnt=h.seen + np.cumsum(counts))
+    def derive(rows: DataFrame, since: int, now: int) -> Derived:
+        facts = _numbered(rows).withColumn("last", _last(1))
+        found = facts.where(F.col("due_ms") >= since).groupBy("user_name", "due_ms").agg(
+            F.count(F.lit(1)).alias("window_cnt"), F.max("seq").alias("total_cnt"))
+        return facts, found.select("user_name", *_bounds(size_ms), "window_cnt", "total_cnt"), facts.where("last")
 
-    _run(clicks, out, checkpoint, derive, "window_start timestamp, window_end timestamp, window_cnt long, total_cnt long", size_ms)
+    run_ordered(clicks.select(CLICK[:3]), derive, out, checkpoint, due=window_end(size_ms), kept=NUMBERS)
 
 
 def trimmed_window_counts(clicks: DataFrame, out: str, checkpoint: str, size_ms: int = 10_000, keep: int = 3) -> None:
     """When a window closes: each user's clicks in it, and the URLs of the last ``keep`` of them."""
 
-    def derive(h: History) -> pd.DataFrame:
-        bounds, first, counts = _windows(h, size_ms)
-        kept = np.minimum(counts, keep)
-        urls = [h.urls[end - n : end] for end, n in zip(first + counts, kept)]
-        return bounds.assign(cnt_all=counts, cnt_kept=kept, kept_urls=urls)
+    def derive(rows: DataFrame, since: int, now: int) -> Derived:
+        in_window = Window.partitionBy("user_name", "due_ms").orderBy(F.desc("ts_ms"), F.desc("click_id"))
+        last = F.when(F.col("back") <= keep, F.struct(-F.col("back"), "url"))
+        found = rows.withColumn("back", F.row_number().over(in_window)).groupBy("user_name", "due_ms").agg(
+            F.count(F.lit(1)).alias("cnt_all"), F.count(last).alias("cnt_kept"),
+            F.array_sort(F.collect_list(last))["url"].alias("kept_urls"))
+        return rows, found.select("user_name", *_bounds(size_ms), "cnt_all", "cnt_kept", "kept_urls"), None
 
-    _run(clicks, out, checkpoint, derive,
-         "window_start timestamp, window_end timestamp, cnt_all long, cnt_kept long, kept_urls array<string>", size_ms)
+    run_ordered(clicks.select(CLICK), derive, out, checkpoint, due=window_end(size_ms))
