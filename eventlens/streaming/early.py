@@ -18,17 +18,20 @@ def _counted(size_ms: int, every: int):
     def fn(key: tuple, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
         (start,) = key
         before = state.getOption[0] if state.exists else 0
-        if state.hasTimedOut:
-            state.remove()
-            counts, final = [before], True
-        else:
-            now = before + sum(map(len, rows))
+        now = before + (0 if state.hasTimedOut else sum(map(len, rows)))
+        closes = int(start) + size_ms - 1
+        # Spark still lets in clicks of a window that this very micro-batch closes.
+        final = state.hasTimedOut or closes < state.getCurrentWatermarkMs()
+        if not final:
             state.update((now,))
-            state.setTimeoutTimestamp(int(start) + size_ms - 1)
-            counts, final = range((before // every + 1) * every, now + 1, every), False
-        if len(counts):
+            state.setTimeoutTimestamp(closes)
+        elif state.exists:
+            state.remove()
+        counts = [*range((before // every + 1) * every, now + 1, every)]
+        if counts or final:
             ends = pd.to_datetime([start, start + size_ms], unit="ms")
-            yield pd.DataFrame({"window_start": ends[0], "window_end": ends[1], "cnt": list(counts), "is_final": final})
+            yield pd.DataFrame({"window_start": ends[0], "window_end": ends[1], "cnt": counts + [now] * final,
+                                "is_final": [False] * len(counts) + [True] * final})
 
     return fn
 
