@@ -149,6 +149,12 @@ def _entries_on_chain(levels: list[DataFrame], heads: DataFrame) -> DataFrame:
     return visited
 
 
+def reports_from(events: DataFrame, wait_ms: int) -> DataFrame:
+    """Reports of the chains that enter each ``key`` and ``chunk`` at the number ``entry``.
+    ``events`` also hold ``ts_ms``, ``seq`` and ``le``."""
+    return _sorted_chunks(events).mapInPandas(_chunk_reports(wait_ms), REPORTS_SCHEMA)
+
+
 def timer_chain_reports(
     events: DataFrame, key: str, ts_ms: str, seq: str, wait_ms: int, chunk_rows: int = DEFAULT_CHUNK_ROWS
 ) -> DataFrame:
@@ -174,5 +180,4 @@ def timer_chain_reports(
     links = _sorted_chunks(marked).mapInPandas(_chunk_links, LINKS_SCHEMA)
     entries = _entries_on_chain(_doubling_levels(links, int(hops).bit_length()), heads)
     taken = entries.select("key", "entry", F.floor((F.col("entry") - 1) / F.lit(chunk_rows)).cast("long").alias("chunk"))
-    reports = _sorted_chunks(d.join(taken, ["key", "chunk"])).mapInPandas(_chunk_reports(wait_ms), REPORTS_SCHEMA)
-    return reports.withColumnRenamed("key", key)
+    return reports_from(d.join(taken, ["key", "chunk"]), wait_ms).withColumnRenamed("key", key)

@@ -21,14 +21,14 @@ def _in_order() -> WindowSpec:
     return Window.partitionBy("user_name").orderBy("ts_ms", "click_id")
 
 
-def _numbered(rows: DataFrame) -> DataFrame:
+def numbered(rows: DataFrame) -> DataFrame:
     """Set ``seq``, the click's number among all of the user's, and ``first_ms``, the time of the first."""
     before = F.coalesce(F.first("seq").over(_in_order()), F.lit(1)) - 1
     first = F.first(F.coalesce("first_ms", "ts_ms")).over(_in_order())
     return rows.withColumns({"seq": (before + F.row_number().over(_in_order())).cast("long"), "first_ms": first})
 
 
-def _last(rows: int) -> Column:
+def last_clicks(rows: int) -> Column:
     """Whether a click is one of the user's last ``rows``."""
     return F.lead("ts_ms", rows).over(_in_order()).isNull()
 
@@ -39,8 +39,8 @@ def running_user_profile(clicks: DataFrame, out: str, checkpoint: str, recent: i
     def derive(rows: DataFrame, since: int, now: int) -> Derived:
         # Structs, as lists leave out nulls.
         urls = F.collect_list(F.struct("url")).over(_in_order().rowsBetween(1 - recent, 0))
-        facts = _numbered(rows).withColumns({
-            "prev_ms": F.lag("ts_ms").over(_in_order()), "recent_urls": urls["url"], "last": _last(max(1, recent - 1))})
+        facts = numbered(rows).withColumns({
+            "prev_ms": F.lag("ts_ms").over(_in_order()), "recent_urls": urls["url"], "last": last_clicks(max(1, recent - 1))})
         found = facts.where(F.col("due_ms") >= since).select(
             "user_name", "click_id", event_time("ts_ms").alias("ts"), F.col("seq").alias("n_so_far"),
             event_time("prev_ms").alias("prev_ts"), "recent_urls")
@@ -62,12 +62,12 @@ def click_features(clicks: DataFrame, out: str, checkpoint: str, rows: int = 4,
             total, n = F.sum(F.col("ts_ms") - F.col("first_ms")).over(frame), F.count(F.lit(1)).over(frame)
             return F.col("first_ms") + F.floor((total - F.pmod(total, n)) / n).cast("long")
 
-        facts = _numbered(clicks)
+        facts = numbered(clicks)
         recent = F.col("ts_ms") - F.lag("ts_ms").over(_in_order()) < ttl_ms
         facts = facts.withColumns({
             "avg_rows_ms": mean(_in_order().rowsBetween(1 - rows, 0)), "avg_range_ms": mean(by_time),
             "last_url": F.when(recent, F.lag("url").over(_in_order())),
-            "last": _last(max(1, rows - 1)) | (F.col("ts_ms") >= now - range_ms)})
+            "last": last_clicks(max(1, rows - 1)) | (F.col("ts_ms") >= now - range_ms)})
         found = facts.where(F.col("due_ms") >= since).select(
             "user_name", "click_id", event_time("ts_ms").alias("ts"), F.col("seq").alias("event_no"), "avg_rows_ms",
             "avg_range_ms", F.expr("(ts_ms - first_ms) div seq").alias("mean_gap_ms"), "last_url")
@@ -105,7 +105,7 @@ def cumulative_user_counts(clicks: DataFrame, out: str, checkpoint: str, size_ms
     """When a window closes: each user's clicks in it and all their clicks up to its end."""
 
     def derive(rows: DataFrame, since: int, now: int) -> Derived:
-        facts = _numbered(rows).withColumn("last", _last(1))
+        facts = numbered(rows).withColumn("last", last_clicks(1))
         found = facts.where(F.col("due_ms") >= since).groupBy("user_name", "due_ms").agg(
             F.count(F.lit(1)).alias("window_cnt"), F.max("seq").alias("total_cnt"))
         return facts, found.select("user_name", *_bounds(size_ms), "window_cnt", "total_cnt"), facts.where("last")

@@ -6,23 +6,20 @@ run stopped. Results land in exactly-once sinks and are read back as tables.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import folded_status
-from eventlens.operators.windows import seconds, top_n
+from eventlens.functions.time import event_time
+from eventlens.operators.timers import reports_from
+from eventlens.operators.windows import pv_uv, top_n
 from eventlens.plans.text import word_count
-from eventlens.streaming import keyed
+from eventlens.streaming.histories import NUMBERS, last_clicks, numbered, window_end
+from eventlens.streaming.ordered import Derived, run_ordered
 from eventlens.streaming.runner import run_foreach_batch, run_to_files
 from eventlens.streaming.sinks import latest_per_key, read_batches, write_batch
 
 DELAY = "10 seconds"
-# Spark drops rows at the watermark itself; a millisecond more keeps them.
-DELAY_AND_EDGE = "10001 milliseconds"
 
 
 def timed(stream: DataFrame, ms_col: str = "ts_ms", out: str = "ts", delay: str = DELAY) -> DataFrame:
@@ -36,52 +33,57 @@ def distinct_by(stream: DataFrame, key: str, ts: str = "ts") -> DataFrame:
     return stream.dropDuplicates([key, ts])
 
 
-def distinct_in_window(stream: DataFrame, key: str, size_s: int, slide_s: int) -> DataFrame:
-    """One row per key and window ``w``. A row is late only once its window has closed, not
-    as soon as the watermark passes its own time."""
-    placed = stream.withColumn("w", F.window("ts", seconds(size_s), seconds(slide_s))).drop("ts")
-    return placed.dropDuplicates([key, "w"])
+# ---------------------------------------------------------------- windows
 
 
-# ---------------------------------------------------------------- windows
+def _window_bounds(size_s: int) -> list[Column]:
+    end = F.col("due_ms") + 1
+    return [event_time(end - size_s * 1000).alias("window_start"), event_time(end).alias("window_end")]
 
 
 def trending_urls(clicks: DataFrame, out: str, checkpoint: str, size_s: int = 10, slide_s: int = 5, n: int = 2) -> None:
-    """Top ``n`` URLs per sliding window, each window written once after it closes.
-
-    Counts per (window, url) are a watermarked streaming aggregate in append mode, so
-    a window's counts are all emitted in the micro-batch where it closes; ranking
-    them there needs no second stateful operator."""
-    c = distinct_in_window(timed(clicks).filter(F.col("url").isNotNull()), "click_id", size_s, slide_s)
-    counts = c.groupBy("w", "url").agg(F.count(F.lit(1)).alias("cnt"))
+    """Top ``n`` URLs per sliding window, each window written once after it closes. A click
+    is late only in windows that have closed."""
+    size, slide = size_s * 1000, slide_s * 1000
+    into = F.pmod("ts_ms", F.lit(slide))
+    # The earliest and the latest window that hold a click, by their last milliseconds.
+    first = F.col("ts_ms") + F.pmod(size - 1 - into, F.lit(slide))
 
-    def rank(batch: DataFrame, batch_id: int) -> None:
-        b = batch.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "url", "cnt")
-        write_batch(top_n(b, ["window_start"], [F.col("cnt").desc(), F.col("url")], n), batch_id, out)
+    def derive(rows: DataFrame, since: int, now: int) -> Derived:
+        counts = rows.groupBy("due_ms", "url").agg(F.count(F.lit(1)).alias("cnt"))
+        top = top_n(counts, ["due_ms"], [F.col("cnt").desc(), F.col("url")], n)
+        return rows, top.select(*_window_bounds(size_s), "url", "cnt", "rank"), None
 
-    run_foreach_batch(counts, rank, checkpoint)
+    last_ms = F.explode(F.sequence(first, F.col("ts_ms") - into + size - 1, F.lit(slide)))
+    run_ordered(clicks.select("click_id", "url", "ts_ms"), derive, out, checkpoint, due=last_ms, wanted=F.col("url").isNotNull())
 
 
 def window_pv_uv(clicks: DataFrame, out: str, checkpoint: str, size_s: int = 10) -> None:
-    """PV and exact UV per tumbling window, each window written once after it closes.
-    The stateful step counts per (window, user); PV and UV follow per closed window."""
-    c = distinct_in_window(timed(clicks), "click_id", size_s, size_s)
-    per_user = c.groupBy("w", "user_name").agg(F.count(F.lit(1)).alias("n"))
+    """PV and exact UV per tumbling window, each window written once after it closes."""
 
-    def finish(batch: DataFrame, batch_id: int) -> None:
-        b = batch.groupBy(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")).agg(
-            F.sum("n").alias("pv"), F.count(F.lit(1)).alias("uv"))
-        write_batch(b, batch_id, out)
+    def derive(rows: DataFrame, since: int, now: int) -> Derived:
+        return rows, pv_uv(rows, ["due_ms"], "user_name").select(*_window_bounds(size_s), "pv", "uv"), None
 
-    run_foreach_batch(per_user, finish, checkpoint)
+    run_ordered(clicks.select("click_id", "user_name", "ts_ms"), derive, out, checkpoint, due=window_end(size_s * 1000))
 
 
 def click_sessions(clicks: DataFrame, out: str, checkpoint: str, gap_s: int = 5) -> None:
-    """Per-user gap sessions, each written once the watermark passes its end."""
-    c = distinct_by(timed(clicks, delay=DELAY_AND_EDGE), "click_id")
-    s = c.groupBy("user_name", F.session_window("ts", seconds(gap_s)).alias("s")).agg(F.count(F.lit(1)).alias("cnt"))
-    s = s.select("user_name", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "cnt")
-    run_to_files(s, out, checkpoint)
+    """Per-user gap sessions, each written once the watermark passes its end. An open
+    session is kept as one row: its last click with its start and count."""
+    gap = gap_s * 1000
+
+    def derive(rows: DataFrame, since: int, now: int) -> Derived:
+        order = Window.partitionBy("user_name").orderBy("ts_ms")
+        begins = F.when(F.col("ts_ms") - F.lag("ts_ms").over(order) <= gap, 0).otherwise(1)
+        facts = rows.withColumn("begins", begins).withColumn("s", F.sum("begins").over(order)).groupBy("user_name", "s").agg(
+            F.max("ts_ms").alias("ts_ms"), F.max("click_id").alias("click_id"), F.max("due_ms").alias("due_ms"),
+            F.min(F.coalesce("start_ms", "ts_ms")).alias("start_ms"), F.sum(F.coalesce("cnt", F.lit(1))).alias("cnt"))
+        end = F.col("ts_ms") + gap
+        found = facts.where(end < now).select(
+            "user_name", event_time("start_ms").alias("session_start"), event_time(end).alias("session_end"), "cnt")
+        return facts, found, facts.where(end >= now)
+
+    run_ordered(clicks.select("user_name", "ts_ms", "click_id"), derive, out, checkpoint, kept="start_ms long, cnt long")
 
 
 def word_count_running(lines: DataFrame, out: str, checkpoint: str) -> None:
@@ -112,231 +114,84 @@ def interval_pairs(orders: DataFrame, clicks: DataFrame, out: str, checkpoint: s
 
 # ---------------------------------------------------------------- keyed patterns
 
-_LOGIN_COLS = ["ts_ms", "login_id", "fail"]
-_LOGIN_TYPES = {"ts_ms": "int64", "login_id": "int64", "fail": "bool"}
-LOGIN_STATE = ("buf_ts array<long>, buf_id array<long>, buf_fail array<boolean>, "
-               "tail_ts array<long>, tail_id array<long>, tail_fail array<boolean>")
-MATCH_SCHEMA = ("user_name string, first_login_id long, first_ts timestamp, second_ts timestamp, "
-                "third_ts timestamp")
-
-
-def _consecutive_failures():
-    steps = 3
-
-    def fn(key: tuple, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        st = state.getOption
-        buf = keyed.frame_from_state(list(st[0:3]) if st else [], _LOGIN_COLS, _LOGIN_TYPES)
-        tail = keyed.frame_from_state(list(st[3:6]) if st else [], _LOGIN_COLS, _LOGIN_TYPES)
-        buf = keyed.merge_buffer(buf, rows, _LOGIN_COLS)
-        done, buf = keyed.release(buf, state.getCurrentWatermarkMs(), "ts_ms", ["ts_ms", "login_id"])
-        seq = pd.concat([tail, done], ignore_index=True)
-        fails = seq["fail"].to_numpy(dtype=bool)
-        ts = seq["ts_ms"].to_numpy(dtype=np.int64)
-        ids = seq["login_id"].to_numpy(dtype=np.int64)
-        # Matches end at i >= steps - 1 with all of fails[i - steps + 1 .. i]; those ending
-        # inside the carried tail were reported by an earlier call.
-        ends = np.arange(max(steps - 1, len(tail)), len(seq))
-        ok = np.ones(len(ends), dtype=bool)
-        for back in range(steps):
-            ok &= fails[ends - back]
-        ends = ends[ok]
-        out = list(zip([key[0]] * len(ends), ids[ends - 2].tolist(), ts[ends - 2].tolist(),
-                       ts[ends - 1].tolist(), ts[ends].tolist()))
-        # Only failures since the last success can still begin a match.
-        since = np.flatnonzero(~fails)
-        tail = seq.iloc[max(0, len(seq) - (steps - 1), since[-1] + 1 if len(since) else 0):]
-        if len(buf) or len(tail):
-            state.update(tuple(keyed.frame_to_state(buf, _LOGIN_COLS) + keyed.frame_to_state(tail, _LOGIN_COLS)))
-            if len(buf):
-                state.setTimeoutTimestamp(keyed.next_timeout(buf, "ts_ms"))
-        else:
-            state.remove()
-        if out:
-            df = pd.DataFrame(out, columns=["user_name", "first_login_id", "a", "b", "c"])
-            for c, n in (("a", "first_ts"), ("b", "second_ts"), ("c", "third_ts")):
-                df[n] = pd.to_datetime(df[c], unit="ms")
-            yield df[["user_name", "first_login_id", "first_ts", "second_ts", "third_ts"]]
-
-    return fn
-
 
 def login_failures(logins: DataFrame, out: str, checkpoint: str) -> None:
     """Three directly consecutive failed logins per user in event-time order, each match
-    written once. Attempts wait in per-user state until the watermark passes them."""
-    lg = distinct_by(timed(logins), "login_id")
-    lg = lg.select("user_name", "ts", "ts_ms", "login_id",
-                   F.coalesce(folded_status("status") == "fail", F.lit(False)).alias("fail"))
-    m = lg.groupBy("user_name").applyInPandasWithState(
-        _consecutive_failures(), MATCH_SCHEMA, LOGIN_STATE, "append", "EventTimeTimeout"
-    )
-    run_to_files(m, out, checkpoint)
-
-
-_TXN_COLS = ["ts_ms", "txn_id", "amount"]
-_TXN_TYPES = {"ts_ms": "int64", "txn_id": "int64", "amount": "float64"}
-TXN_STATE = ("buf_ts array<long>, buf_id array<long>, buf_amount array<double>, "
-             "tail_ts array<long>, tail_id array<long>, tail_amount array<double>")
-ALERT_SCHEMA = ("account_id long, small_txn_id long, large_txn_id long, small_ts timestamp, large_ts timestamp, "
-                "small_amount double, large_amount double")
-
-
-def _small_then_large(low: float, high: float, within_ms: int):
-    def fn(key: tuple, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        st = state.getOption
-        buf = keyed.frame_from_state(list(st[0:3]) if st else [], _TXN_COLS, _TXN_TYPES)
-        tail = keyed.frame_from_state(list(st[3:6]) if st else [], _TXN_COLS, _TXN_TYPES)
-        buf = keyed.merge_buffer(buf, rows, _TXN_COLS)
-        wm = state.getCurrentWatermarkMs()
-        done, buf = keyed.release(buf, wm, "ts_ms", ["ts_ms", "txn_id"])
-        seq = pd.concat([tail, done], ignore_index=True)
-        out = []
-        for i in range(max(1, len(tail)), len(seq)):
-            a0, a1 = seq["amount"].iat[i - 1], seq["amount"].iat[i]
-            t0, t1 = int(seq["ts_ms"].iat[i - 1]), int(seq["ts_ms"].iat[i])
-            if a0 < low and a1 > high and t1 - t0 <= within_ms:
-                out.append((key[0], int(seq["txn_id"].iat[i - 1]), int(seq["txn_id"].iat[i]), t0, t1, a0, a1))
-        # Only a small last charge can still start an alert, and only for within_ms.
-        tail = seq.iloc[len(seq) - 1:] if len(seq) else seq
-        if len(tail) and not (tail["amount"].iat[0] < low and wm <= int(tail["ts_ms"].iat[0]) + within_ms):
-            tail = tail.iloc[0:0]
-        expiry = int(tail["ts_ms"].iat[0]) + within_ms if len(tail) else None
-        if len(buf) or len(tail):
-            state.update(tuple(keyed.frame_to_state(buf, _TXN_COLS) + keyed.frame_to_state(tail, _TXN_COLS)))
-            state.setTimeoutTimestamp(keyed.next_timeout(buf, "ts_ms", expiry))
-        else:
-            state.remove()
-        if out:
-            df = pd.DataFrame(out, columns=["account_id", "small_txn_id", "large_txn_id", "s", "l",
-                                            "small_amount", "large_amount"])
-            df["small_ts"] = pd.to_datetime(df["s"], unit="ms")
-            df["large_ts"] = pd.to_datetime(df["l"], unit="ms")
-            yield df[["account_id", "small_txn_id", "large_txn_id", "small_ts", "large_ts", "small_amount",
-                      "large_amount"]]
-
-    return fn
+    written once. Of a user, only failures since the last success are kept, two at most."""
+
+    def derive(rows: DataFrame, since: int, now: int) -> Derived:
+        order = Window.partitionBy("user_name").orderBy("ts_ms", "login_id")
+        earlier = {f"{c}_{k}": F.lag(c, k).over(order) for c in ("ts_ms", "login_id", "fail") for k in (1, 2)}
+        facts = rows.withColumns(earlier | {
+            "open": F.col("fail") & F.lead("ts_ms", 2).over(order).isNull() & F.coalesce(F.lead("fail").over(order), F.lit(True))})
+        found = facts.where((F.col("due_ms") >= since) & F.col("fail") & F.col("fail_1") & F.col("fail_2")).select(
+            "user_name", F.col("login_id_2").alias("first_login_id"), event_time("ts_ms_2").alias("first_ts"),
+            event_time("ts_ms_1").alias("second_ts"), event_time("ts_ms").alias("third_ts"))
+        return facts, found, facts.where("open")
+
+    fail = F.coalesce(folded_status("status") == "fail", F.lit(False)).alias("fail")
+    run_ordered(logins.select("user_name", "ts_ms", "login_id", fail), derive, out, checkpoint)
 
 
 def fraud_alerts(txns: DataFrame, out: str, checkpoint: str, low: float = 1.0, high: float = 500.0,
                  within_ms: int = 60_000) -> None:
-    """Small-then-large alerts per account, each written once; an account's state is
-    cleared ``within_ms`` after its last small charge."""
-    t = distinct_by(timed(txns), "txn_id").select("account_id", "ts", "ts_ms", "txn_id", "amount")
-    a = t.groupBy("account_id").applyInPandasWithState(
-        _small_then_large(low, high, within_ms), ALERT_SCHEMA, TXN_STATE, "append", "EventTimeTimeout"
-    )
-    run_to_files(a, out, checkpoint)
-
-
-PV_STATE = "buf_ts array<long>, seen long, pending long"
-REPORT_SCHEMA = "user_name string, report_time timestamp, pv long"
-
-
-def _periodic(wait_ms: int):
-    def fn(key: tuple, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        st = state.getOption
-        buf = sorted(list(st[0] or [])) if st else []
-        seen, pending = (int(st[1]), int(st[2])) if st else (0, -1)
-        for p in rows:
-            buf.extend(int(x) for x in p["ts_ms"].tolist())
-        buf.sort()
-        wm = state.getCurrentWatermarkMs()
-        out = []
-        while True:
-            if pending < 0:
-                # The earliest buffered click arms the timer once no earlier click can come.
-                if buf and buf[0] < wm:
-                    pending = buf[0] + wait_ms
-                else:
-                    break
-            if wm > pending:
-                k = 0
-                while k < len(buf) and buf[k] <= pending:
-                    k += 1
-                seen += k
-                buf = buf[k:]
-                out.append((key[0], pending, seen))
-                pending = -1
-            else:
-                break
-        if buf or pending >= 0:
-            state.update((buf, seen, pending))
-            state.setTimeoutTimestamp(pending if pending >= 0 else buf[0])
-        else:
-            state.update(([], seen, -1))
-        if out:
-            df = pd.DataFrame(out, columns=["user_name", "r", "pv"])
-            df["report_time"] = pd.to_datetime(df["r"], unit="ms")
-            yield df[["user_name", "report_time", "pv"]]
-
-    return fn
+    """Small-then-large alerts per account, each written once; an account's last small
+    charge is kept for ``within_ms``."""
+
+    def derive(rows: DataFrame, since: int, now: int) -> Derived:
+        order = Window.partitionBy("account_id").orderBy("ts_ms", "txn_id")
+        facts = rows.withColumns({
+            "small": F.lag(F.struct("ts_ms", "txn_id", "amount")).over(order), "last": F.lead("ts_ms").over(order).isNull()})
+        alert = (F.col("small.amount") < low) & (F.col("amount") > high) & (F.col("ts_ms") - F.col("small.ts_ms") <= within_ms)
+        found = facts.where(alert).select(
+            "account_id", F.col("small.txn_id").alias("small_txn_id"), F.col("txn_id").alias("large_txn_id"),
+            event_time("small.ts_ms").alias("small_ts"), event_time("ts_ms").alias("large_ts"),
+            F.col("small.amount").alias("small_amount"), F.col("amount").alias("large_amount"))
+        return facts, found, facts.where(F.col("last") & (F.col("amount") < low) & (F.col("ts_ms") + within_ms >= now))
+
+    run_ordered(txns.select("account_id", "ts_ms", "txn_id", "amount"), derive, out, checkpoint)
 
 
 def periodic_pv_report(clicks: DataFrame, out: str, checkpoint: str, wait_ms: int = 10_000) -> None:
     """Per-user event-time timers: a click arms a ``wait_ms`` timer when none is pending;
-    a firing reports the user's clicks so far. Timer and count live in the state."""
-    c = distinct_by(timed(clicks, delay=DELAY_AND_EDGE), "click_id").select("user_name", "ts", "ts_ms")
-    r = c.groupBy("user_name").applyInPandasWithState(_periodic(wait_ms), REPORT_SCHEMA, PV_STATE, "append",
-                                                      "EventTimeTimeout")
-    run_to_files(r, out, checkpoint)
-
-
-_REC_COLS = ["kind", "ts_ms", "item"]
-REC_STATE = "kind array<string>, ts array<long>, item array<string>, done array<boolean>"
-RECON_SCHEMA = "order_id string, pay_ts timestamp, receipt_ts timestamp, status string"
-
-
-def _reconcile(before_ms: int, after_ms: int):
-    horizon = before_ms + after_ms
-
-    def fn(key: tuple, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        st = state.getOption
-        rec = []
-        if st:
-            rec = [list(x) for x in zip(st[0], st[1], st[2], st[3])]
-        for p in rows:
-            rec.extend([k, int(t), i, False] for k, t, i in zip(p["kind"], p["ts_ms"], p["item"]))
-        wm = state.getCurrentWatermarkMs()
-        pays = [r for r in rec if r[0] == "p"]
-        rcpts = [r for r in rec if r[0] == "r"]
-        out = []
-        for p in pays:
-            if not p[3] and wm > p[1] + after_ms:
-                m = [r[1] for r in rcpts if p[1] - before_ms <= r[1] <= p[1] + after_ms]
-                out.append((key[0], p[1], min(m) if m else None, "matched" if m else "left_only"))
-                p[3] = True
-        for r in rcpts:
-            if not r[3] and wm > r[1] + before_ms:
-                if not any(r[1] - after_ms <= p[1] <= r[1] + before_ms for p in pays):
-                    out.append((key[0], None, r[1], "right_only"))
-                r[3] = True
-        keep = [r for r in rec if not (r[3] and wm > r[1] + horizon)]
-        if keep:
-            state.update(tuple(list(x) for x in zip(*keep)))
-            nxt = [r[1] + (after_ms if r[0] == "p" else before_ms) for r in keep if not r[3]]
-            nxt += [r[1] + horizon for r in keep if r[3]]
-            state.setTimeoutTimestamp(min(nxt))
-        else:
-            state.remove()
-        if out:
-            df = pd.DataFrame(out, columns=["order_id", "p", "r", "status"])
-            df["pay_ts"] = pd.to_datetime(df["p"], unit="ms")
-            df["receipt_ts"] = pd.to_datetime(df["r"], unit="ms")
-            yield df[["order_id", "pay_ts", "receipt_ts", "status"]]
-
-    return fn
+    a firing reports the user's clicks so far. The clicks since a pending timer was armed
+    are kept with their numbers, or else the user's last click."""
+
+    def derive(rows: DataFrame, since: int, now: int) -> Derived:
+        user = Window.partitionBy("user_name")
+        until = user.orderBy("ts_ms").rangeBetween(0, wait_ms)
+        facts = numbered(rows).withColumn("open", F.coalesce("open", F.lit(True)))
+        facts = facts.withColumns({"le": F.max("seq").over(until), "last": last_clicks(1)})
+        waiting = facts.where("open").withColumn("entry", F.min("seq").over(user))
+        fired = reports_from(waiting.select(F.col("user_name").alias("key"), F.lit(0).cast("long").alias("chunk"), "ts_ms", "seq", "le", "entry"),
+                             wait_ms).where(F.col("report_ms") < now)
+        told = fired.groupBy(F.col("key").alias("user_name")).agg(F.max("pv").alias("told"))
+        keep = facts.join(told, "user_name", "left").withColumn("open", F.col("open") & (F.col("seq") > F.coalesce("told", F.lit(0))))
+        return facts, fired.select(F.col("key").alias("user_name"), event_time("report_ms").alias("report_time"), "pv"), keep.where("open or last")
+
+    run_ordered(clicks.select("user_name", "ts_ms", "click_id"), derive, out, checkpoint, kept=f"{NUMBERS}, open boolean")
 
 
 def reconciliation(payments: DataFrame, receipts: DataFrame, out: str, checkpoint: str,
                    before_ms: int = 4_000, after_ms: int = 5_000) -> None:
     """Payments and receipts matched per order id as they arrive; a payment is reported
     once no receipt can still match it, an unmatched receipt once no payment can.
-    Rows stay in the order's state only for the matching horizon."""
-    p = timed(payments).dropDuplicates(["order_id", "item", "ts"]).select(
-        "order_id", "ts", "ts_ms", F.lit("p").alias("kind"), "item")
-    r = timed(receipts).dropDuplicates(["order_id", "status", "amount", "ts"]).select(
-        "order_id", "ts", "ts_ms", F.lit("r").alias("kind"), F.lit(None).cast("string").alias("item"))
-    both = p.unionByName(r)
-    rec = both.groupBy("order_id").applyInPandasWithState(
-        _reconcile(before_ms, after_ms), RECON_SCHEMA, REC_STATE, "append", "EventTimeTimeout"
-    )
-    run_to_files(rec, out, checkpoint)
+    Rows are kept only for the matching horizon."""
+    paid = F.col("is_payment")
+
+    def derive(rows: DataFrame, since: int, now: int) -> Derived:
+        order = Window.partitionBy("order_id").orderBy("ts_ms")
+        receipt = F.min(F.when(~paid, F.col("ts_ms"))).over(order.rangeBetween(-before_ms, after_ms))
+        payment = F.min(F.when(paid, F.col("ts_ms"))).over(order.rangeBetween(-after_ms, before_ms))
+        facts = rows.withColumn("match_ms", F.when(paid, receipt).otherwise(payment))
+        told = F.col("ts_ms") + F.when(paid, after_ms).otherwise(before_ms)
+        status = F.when(~paid, "right_only").when(F.col("match_ms").isNull(), "left_only").otherwise("matched")
+        found = facts.where((told >= since) & (told < now) & (paid | F.col("match_ms").isNull())).select(
+            "order_id", event_time(F.when(paid, F.col("ts_ms"))).alias("pay_ts"),
+            event_time(F.when(paid, F.col("match_ms")).otherwise(F.col("ts_ms"))).alias("receipt_ts"), status.alias("status"))
+        return facts, found, facts.where(F.col("ts_ms") + before_ms + after_ms >= now)
+
+    none = F.lit(None)
+    p = payments.select("order_id", "ts_ms", F.lit(True).alias("is_payment"), "item", none.cast("string").alias("status"), none.cast("int").alias("amount"))
+    r = receipts.select("order_id", "ts_ms", F.lit(False).alias("is_payment"), none.cast("string").alias("item"), "status", "amount")
+    run_ordered([p, r], derive, out, checkpoint)

@@ -2,55 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.streaming.jobs import DELAY_AND_EDGE, distinct_by, timed
-from eventlens.streaming.runner import run_to_files
-
-NOTICES = "user_name string, cart_ts timestamp, notice_time timestamp"
-
-
-def _unless_followed(wait_ms: int):
-    def fn(key: tuple, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        opened, closed = map(set, state.getOption) if state.exists else (set(), set())
-        now = state.getCurrentWatermarkMs()
-        for part in rows:
-            part = part[part["ts_ms"] >= now]  # what came before may have been answered already
-            opened.update(part.loc[part["opens"], "ts_ms"].tolist())
-            closed.update(part.loc[~part["opens"], "ts_ms"].tolist())
-        due = sorted(t for t in opened if t + wait_ms < now)
-        fired = [t for t in due if not any(t < c <= t + wait_ms for c in closed)]
-        opened -= set(due)
-        closed = {c for c in closed if c > min(opened, default=now)}
-        if opened or closed:
-            state.update((sorted(opened), sorted(closed)))
-            state.setTimeoutTimestamp(max(now + 1, min([t + wait_ms for t in opened] + list(closed))))
-        elif state.exists:
-            state.remove()
-        if fired:
-            at = pd.Series(fired)
-            yield pd.DataFrame({"user_name": key[0], "cart_ts": pd.to_datetime(at, unit="ms"),
-                                "notice_time": pd.to_datetime(at + wait_ms, unit="ms")})
-
-    return fn
+from eventlens.functions.time import event_time
+from eventlens.streaming.ordered import Derived, run_ordered
 
 
 def abandoned_carts(clicks: DataFrame, out: str, checkpoint: str, wait_ms: int = 10_000) -> None:
     """A notice ``wait_ms`` after each view of a user's cart, unless the user has gone to the
-    checkout by then. A user's state holds views whose notice is due later and the checkouts
-    that may still answer one; it is gone once both are over. Each notice is written once."""
+    checkout by then. Views and checkouts are kept for ``wait_ms``. Each notice is written once."""
     page = F.lower(F.trim("url"))
-    c = distinct_by(timed(clicks, delay=DELAY_AND_EDGE), "click_id")
-    # Naming the event time keeps the filter behind the watermark, which all clicks move.
-    c = c.where(F.col("ts").isNotNull() & F.when(F.col("ts").isNotNull(), page.isin("/cart", "/checkout")))
-    c = c.select("user_name", "ts", "ts_ms", (page == "/cart").alias("opens"))
-    notices = c.groupBy("user_name").applyInPandasWithState(
-        _unless_followed(wait_ms), NOTICES, "opened array<long>, closed array<long>", "append", "EventTimeTimeout")
-    run_to_files(notices, out, checkpoint)
+
+    def derive(rows: DataFrame, since: int, now: int) -> Derived:
+        after = Window.partitionBy("user_name").orderBy("ts_ms").rangeBetween(1, wait_ms)
+        facts = rows.withColumn("answered", F.max(F.when(page == "/checkout", True)).over(after))
+        notice = F.col("ts_ms") + wait_ms
+        found = facts.where((page == "/cart") & F.col("answered").isNull() & (notice >= since) & (notice < now))
+        found = found.select("user_name", event_time("ts_ms").alias("cart_ts"), event_time(notice).alias("notice_time")).distinct()
+        return facts, found, facts.where(notice >= now)
+
+    run_ordered(clicks.select("user_name", "ts_ms", "url"), derive, out, checkpoint, wanted=page.isin("/cart", "/checkout"))
 
 
 ABANDONED_CARTS_SQL = """
