@@ -1,63 +1,19 @@
-"""Alerts that join two streams in the state of a key.
+"""Alerts that join two streams.
 
-Rows of both streams wait in the state until the watermark, which follows the slower
-stream, has passed them. So an alert does not depend on which stream is read faster.
+Rows of both streams wait until the watermark, which follows the slower stream, has
+passed them. So an alert does not depend on which stream is read faster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.text import folded_status
-from eventlens.streaming import keyed
-from eventlens.streaming.jobs import DELAY_AND_EDGE, distinct_by, timed
-from eventlens.streaming.runner import run_to_files
-
-FAIL, SUCCESS, OTHER, ORDER = range(4)
-ATTEMPTS = {"ts_ms": "int64", "kind": "int64", "login_id": "int64", "order_id": "object"}
-ATTEMPT_STATE = ("times array<long>, kinds array<long>, logins array<long>, orders array<string>, "
-                 "failures long, suspect array<long>")
-RISKY = ("order_id string, user_name string, order_ts timestamp, login_id long, login_ts timestamp, failures long")
-
-
-def _after_suspect_login(least: int, within_ms: int):
-    def fn(key: tuple, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        *held, run, suspect = state.getOption if state.exists else (None, None, None, None, 0, [])
-        now, cols = state.getCurrentWatermarkMs(), list(ATTEMPTS)
-        waiting = keyed.merge_buffer(keyed.frame_from_state(held, cols, ATTEMPTS), rows, cols)
-        done, waiting = keyed.release(waiting, now, "ts_ms", ["ts_ms", "login_id"])
-        orders, logins = done[done["kind"] == ORDER], done[done["kind"] != ORDER]
-        # Failures in a row up to each attempt, and before it.
-        at, kind = np.arange(1, len(logins) + 1), logins["kind"].to_numpy()
-        runs = np.append(run, at - np.maximum.accumulate(np.where(kind == FAIL, -run, at)))
-        hit = (kind == SUCCESS) & (runs[:-1] >= least)
-        found = np.stack([logins["ts_ms"].to_numpy()[hit], logins["login_id"].to_numpy()[hit], runs[:-1][hit]], axis=1)
-        found = np.concatenate([np.array(suspect, np.int64).reshape(-1, 3), found])
-        latest = np.searchsorted(found[:, 0], orders["ts_ms"], "right") - 1
-        risky = latest >= 0
-        risky[risky] = orders["ts_ms"].to_numpy()[risky] - found[latest[risky], 0] <= within_ms
-        # Later orders have times from the watermark on.
-        suspect = [int(v) for v in found[-1]] if len(found) and found[-1, 0] + within_ms >= now else []
-        run = int(runs[-1])
-        if len(waiting) or suspect or run:
-            state.update((*keyed.frame_to_state(waiting, cols), run, suspect))
-            if len(waiting) or suspect:
-                ends = suspect[0] + within_ms if suspect else None
-                state.setTimeoutTimestamp(max(now + 1, keyed.next_timeout(waiting, "ts_ms", ends)))
-        elif state.exists:
-            state.remove()
-        if risky.any():
-            of, login = orders[risky], found[latest[risky]]
-            yield pd.DataFrame({
-                "order_id": of["order_id"].to_numpy(), "user_name": key[0], "order_ts": pd.to_datetime(of["ts_ms"].to_numpy(), unit="ms"),
-                "login_id": login[:, 1], "login_ts": pd.to_datetime(login[:, 0], unit="ms"), "failures": login[:, 2]})
-
-    return fn
+from eventlens.functions.time import event_time
+from eventlens.streaming.ordered import Derived, run_ordered
+
+FAIL, SUCCESS, OTHER, ORDER, RUN, SUSPECT = range(6)
 
 
 def risky_orders(logins: DataFrame, orders: DataFrame, out: str, checkpoint: str, least: int = 3,
@@ -65,19 +21,43 @@ def risky_orders(logins: DataFrame, orders: DataFrame, out: str, checkpoint: str
     """Orders placed up to ``within_ms`` after a login that succeeded directly after ``least``
     or more failures in a row, with the latest such login. Each order is written once.
 
-    A user's state holds the rows that the watermark has not passed, the number of failures
-    since the last other attempt, and the latest suspect login until no order can follow it
-    in time. Nothing is kept of a user without any of these.
+    Of a user, the number of failures since the last other attempt is kept, and the latest
+    suspect login until no order can follow it in time; nothing of a user without any of these.
     """
+    kind = F.col("kind")
+
+    def derive(rows: DataFrame, since: int, now: int) -> Derived:
+        # An order follows the logins of its own time.
+        order = Window.partitionBy("user_name").orderBy("ts_ms", kind == ORDER, "login_id")
+        own = F.when(kind == FAIL, 1).when(kind == RUN, F.col("failures")).otherwise(0)
+        facts = rows.withColumn("all", F.sum(own).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+        # What had failed in all by the last other attempt does not count any more.
+        other = F.max(F.when(kind.isin(SUCCESS, OTHER), F.col("all")))
+        over = F.coalesce(other.over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        facts = facts.withColumns({
+            "failures": F.when(kind == SUSPECT, F.col("failures")).otherwise(F.col("all") - own - over),
+            "run": F.col("all") - F.coalesce(other.over(order.rowsBetween(Window.unboundedPreceding, 0)), F.lit(0))})
+        suspect = (kind == SUSPECT) | ((kind == SUCCESS) & (F.col("failures") >= least))
+        login = F.when(suspect, F.struct("ts_ms", "login_id", "failures"))
+        facts = facts.withColumns({
+            "login": F.last(login, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)),
+            "last": F.lead("ts_ms").over(order).isNull()})
+        found = facts.where((kind == ORDER) & (F.col("ts_ms") - F.col("login.ts_ms") <= within_ms)).select(
+            "order_id", "user_name", event_time("ts_ms").alias("order_ts"), "login.login_id",
+            event_time("login.ts_ms").alias("login_ts"), "login.failures")
+        last, gone = facts.where("last"), F.lit(None).cast("string").alias("order_id")
+        runs = last.where("run > 0").select(
+            "user_name", "ts_ms", F.lit(RUN).alias("kind"), F.lit(0).cast("long").alias("login_id"), gone, "due_ms",
+            F.col("run").alias("failures"))
+        logins = last.where(F.col("login.ts_ms") + within_ms >= now).select(
+            "user_name", "login.ts_ms", F.lit(SUSPECT).alias("kind"), "login.login_id", gone, "due_ms", "login.failures")
+        return facts, found, runs.unionByName(logins)
+
     status = folded_status("status")
-    kind = F.when(status == "fail", FAIL).when(status == "success", SUCCESS).otherwise(OTHER)
-    tried = distinct_by(timed(logins, delay=DELAY_AND_EDGE), "login_id").select(
-        "user_name", "ts", "ts_ms", kind.cast("long").alias("kind"), "login_id", F.lit(None).cast("string").alias("order_id"))
-    placed = distinct_by(timed(orders, delay=DELAY_AND_EDGE), "order_id").select(
-        "user_name", "ts", "ts_ms", F.lit(ORDER).cast("long").alias("kind"), F.lit(0).cast("long").alias("login_id"), "order_id")
-    found = tried.unionByName(placed).groupBy("user_name").applyInPandasWithState(
-        _after_suspect_login(least, within_ms), RISKY, ATTEMPT_STATE, "append", "EventTimeTimeout")
-    run_to_files(found, out, checkpoint)
+    tried = logins.select("user_name", "ts_ms", F.when(status == "fail", FAIL).when(status == "success", SUCCESS).otherwise(OTHER).alias("kind"),
+                          "login_id", F.lit(None).cast("string").alias("order_id"))
+    placed = orders.select("user_name", "ts_ms", F.lit(ORDER).alias("kind"), F.lit(0).cast("long").alias("login_id"), "order_id")
+    run_ordered([tried, placed], derive, out, checkpoint, kept="failures long")
 
 
 RISKY_ORDERS_SQL = """
@@ -93,54 +73,33 @@ QUALIFY row_number() OVER (PARTITION BY o.order_id ORDER BY b.ts_ms DESC, b.logi
 """
 
 
-VISITS = {"ts_ms": "int64", "id": "int64", "cnt": "int64", "is_rule": "bool"}
-VISIT_STATE = "times array<long>, ids array<long>, cnts array<long>, are_rules array<boolean>, rule array<long>"
-REACHED = "rule_id long, url string, cnt int, click_id long, alert_ts timestamp"
-
-
-def _count_reached(key: tuple, rows: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    *held, rule = state.getOption if state.exists else (None, None, None, None, [])
-    now, cols = state.getCurrentWatermarkMs(), list(VISITS)
-    waiting = keyed.merge_buffer(keyed.frame_from_state(held, cols, VISITS), rows, cols)
-    done, waiting = keyed.release(waiting, now, "ts_ms", ["ts_ms", "id"])
-    is_rule = done["is_rule"].to_numpy(bool)
-    clicks, new = done[~is_rule], done[is_rule]
-    # The rule in force so far comes first, with the clicks that it still lacks.
-    rules = np.concatenate([np.array(rule, np.int64).reshape(-1, 3), new[["id", "cnt", "cnt"]].to_numpy(np.int64)])
-    first = np.append(np.zeros(len(rules) - len(new), np.int64), np.searchsorted(clicks["ts_ms"], new["ts_ms"], "left"))
-    lacks, counted = rules[:, 2], np.diff(first, append=len(clicks))
-    hit = (lacks >= 1) & (lacks <= counted)
-    rule = []
-    if len(rules) and lacks[-1] > counted[-1]:
-        rule = [int(v) for v in (*rules[-1, :2], lacks[-1] - counted[-1])]
-    if len(waiting) or rule:
-        state.update((*keyed.frame_to_state(waiting, cols), rule))
-        if len(waiting):
-            state.setTimeoutTimestamp(max(now + 1, keyed.next_timeout(waiting, "ts_ms")))
-    elif state.exists:
-        state.remove()
-    if hit.any():
-        by = clicks.iloc[first[hit] + lacks[hit] - 1]
-        yield pd.DataFrame({"rule_id": rules[hit, 0], "url": key[0], "cnt": rules[hit, 1].astype("int32"),
-                            "click_id": by["id"].to_numpy(), "alert_ts": pd.to_datetime(by["ts_ms"].to_numpy(), unit="ms")})
-
-
 def url_threshold_alerts(clicks: DataFrame, rules: DataFrame, out: str, checkpoint: str) -> None:
     """An alert when a URL has had as many clicks as its rule in force asks for, counted by
     arrival from the rule's own time. A newer rule of the URL replaces the older one and counts
     from 0; each rule raises one alert at most, and none if it asks for less than one click.
 
-    A URL's state holds what the watermark has not passed and its rule in force, until that
-    has raised its alert. Clicks on URLs without a rule are forgotten once passed.
+    A URL's rule in force is kept with its clicks so far, until it has raised its alert.
     """
-    seen = distinct_by(timed(clicks.drop("ts_ms").withColumnRenamed("arrival_ms", "ts_ms"), delay=DELAY_AND_EDGE), "click_id")
-    seen = seen.where(F.col("ts").isNotNull() & F.col("url").isNotNull()).select(
-        "url", "ts", "ts_ms", F.col("click_id").alias("id"), F.lit(0).cast("long").alias("cnt"), F.lit(False).alias("is_rule"))
-    asked = distinct_by(timed(rules, delay=DELAY_AND_EDGE), "rule_id").select(
-        "url", "ts", "ts_ms", F.col("rule_id").alias("id"), F.col("cnt").cast("long"), F.lit(True).alias("is_rule"))
-    found = seen.unionByName(asked).groupBy("url").applyInPandasWithState(
-        _count_reached, REACHED, VISIT_STATE, "append", "EventTimeTimeout")
-    run_to_files(found, out, checkpoint)
+
+    def derive(rows: DataFrame, since: int, now: int) -> Derived:
+        # A rule counts the clicks of its own time.
+        order = Window.partitionBy("url").orderBy("ts_ms", ~F.col("is_rule"), "id")
+        so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+        facts = rows.withColumn("clicks", F.count(F.when(~F.col("is_rule"), 1)).over(so_far))
+        begun = F.struct("id", "cnt", (F.col("clicks") - F.coalesce("counted", F.lit(0))).alias("before"))
+        facts = facts.withColumn("rule", F.last(F.when(F.col("is_rule"), begun), ignorenulls=True).over(so_far))
+        facts = facts.withColumns({"nth": F.col("clicks") - F.col("rule.before"), "last": F.lead("ts_ms").over(order).isNull()})
+        found = facts.where(~F.col("is_rule") & (F.col("nth") == F.col("rule.cnt"))).select(
+            F.col("rule.id").alias("rule_id"), "url", F.col("rule.cnt").cast("int").alias("cnt"), F.col("id").alias("click_id"),
+            event_time("ts_ms").alias("alert_ts"))
+        keep = facts.where(F.col("last") & (F.col("nth") < F.col("rule.cnt"))).select(
+            "url", "ts_ms", "rule.id", "rule.cnt", F.lit(True).alias("is_rule"), "due_ms", F.col("nth").alias("counted"))
+        return facts, found, keep
+
+    seen = clicks.select("url", F.col("arrival_ms").alias("ts_ms"), F.col("click_id").alias("id"), F.lit(0).cast("long").alias("cnt"),
+                         F.lit(False).alias("is_rule"))
+    asked = rules.select("url", "ts_ms", F.col("rule_id").alias("id"), F.col("cnt").cast("long"), F.lit(True).alias("is_rule"))
+    run_ordered([seen, asked], derive, out, checkpoint, wanted=F.col("url").isNotNull(), kept="counted long")
 
 
 URL_THRESHOLD_ALERTS_SQL = """
