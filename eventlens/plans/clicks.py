@@ -203,10 +203,10 @@ SPREAD_ROWS_SQL = "SELECT click_id, user_name, url, ts_ms, arrival_ms FROM click
 
 
 def bucket_by_rule(spark: SparkSession, root: str) -> DataFrame:
-    """Crawler rows placed in partition 0, all others in partition 1."""
+    """Crawler rows placed in bucket 0, all others in bucket 1."""
     c = read_table(spark, root, "click_events").select("click_id", "user_name")
     rule = F.when(F.col("user_name") == CRAWLER, 0).otherwise(1)
-    return routing.place_by(c, 2, rule)
+    return routing.place_by(c, fresh_dir(spark, "click-buckets"), rule)
 
 
 BUCKET_BY_RULE_SQL = """
