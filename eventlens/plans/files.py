@@ -26,14 +26,14 @@ SELECT click_id, user_name, url, date_trunc('second', epoch_ms(ts_ms)) AS et FRO
 def clean_clicks(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid clicks in the clean shape, invalid rows): one row per click id; clicks
     without a URL are invalid."""
-    distinct = raw.dropDuplicates(["click_id"])
-    valid = distinct.filter(F.col("url").isNotNull()).select(
+    # Copies share their URL: parted first, each click is shuffled once.
+    valid = raw.filter(F.col("url").isNotNull()).dropDuplicates(["click_id"]).select(
         "click_id", "user_name", "url",
         event_time("ts_ms").alias("ts"),
         F.to_date(event_time("ts_ms")).alias("event_date"),
         event_time("arrival_ms").alias("arrival_ts"),
     )
-    return valid, distinct.filter(F.col("url").isNull())
+    return valid, raw.filter(F.col("url").isNull()).dropDuplicates(["click_id"])
 
 
 def ingest_clean_clicks(spark: SparkSession, raw: DataFrame, table: str, quarantine: str) -> None:

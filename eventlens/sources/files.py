@@ -75,12 +75,13 @@ def merge_new_rows(
     Each table partition is written by up to ``writers_per_partition`` tasks, chosen
     by a hash of the key, so one busy day never lands in a single task; files are cut
     at ``max_rows_per_file`` rows."""
-    fresh = rows.dropDuplicates([key])
+    fresh = rows
     if has_parts(spark, table):
         existing = spark.read.parquet(table)
-        parts = fresh.select(partition_col).distinct()
+        parts = rows.select(partition_col).distinct()
         have = existing.join(parts, partition_col, "left_semi").select(key)
         fresh = fresh.join(have, key, "left_anti")
+    fresh = fresh.dropDuplicates([key])
     spread = F.pmod(F.xxhash64(F.col(key)), F.lit(writers_per_partition))
     (fresh.repartition(F.col(partition_col), spread).write.mode("append")
      .option("maxRecordsPerFile", str(max_rows_per_file)).partitionBy(partition_col).parquet(table))
