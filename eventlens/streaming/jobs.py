@@ -130,7 +130,7 @@ def login_failures(logins: DataFrame, out: str, checkpoint: str) -> None:
         return facts, found, facts.where("open")
 
     fail = F.coalesce(folded_status("status") == "fail", F.lit(False)).alias("fail")
-    run_ordered(logins.select("user_name", "ts_ms", "login_id", fail), derive, out, checkpoint)
+    run_ordered(logins.select("user_name", "ts_ms", "login_id", fail), derive, out, checkpoint, kept="")
 
 
 def fraud_alerts(txns: DataFrame, out: str, checkpoint: str, low: float = 1.0, high: float = 500.0,
@@ -149,7 +149,7 @@ def fraud_alerts(txns: DataFrame, out: str, checkpoint: str, low: float = 1.0, h
             F.col("small.amount").alias("small_amount"), F.col("amount").alias("large_amount"))
         return facts, found, facts.where(F.col("last") & (F.col("amount") < low) & (F.col("ts_ms") + within_ms >= now))
 
-    run_ordered(txns.select("account_id", "ts_ms", "txn_id", "amount"), derive, out, checkpoint)
+    run_ordered(txns.select("account_id", "ts_ms", "txn_id", "amount"), derive, out, checkpoint, kept="")
 
 
 def periodic_pv_report(clicks: DataFrame, out: str, checkpoint: str, wait_ms: int = 10_000) -> None:
@@ -194,4 +194,4 @@ def reconciliation(payments: DataFrame, receipts: DataFrame, out: str, checkpoin
     none = F.lit(None)
     p = payments.select("order_id", "ts_ms", F.lit(True).alias("is_payment"), "item", none.cast("string").alias("status"), none.cast("int").alias("amount"))
     r = receipts.select("order_id", "ts_ms", F.lit(False).alias("is_payment"), none.cast("string").alias("item"), "status", "amount")
-    run_ordered([p, r], derive, out, checkpoint)
+    run_ordered([p, r], derive, out, checkpoint, kept="")

@@ -22,7 +22,7 @@ def abandoned_carts(clicks: DataFrame, out: str, checkpoint: str, wait_ms: int =
         found = found.select("user_name", event_time("ts_ms").alias("cart_ts"), event_time(notice).alias("notice_time")).distinct()
         return facts, found, facts.where(notice >= now)
 
-    run_ordered(clicks.select("user_name", "ts_ms", "url"), derive, out, checkpoint, wanted=page.isin("/cart", "/checkout"))
+    run_ordered(clicks.select("user_name", "ts_ms", "url"), derive, out, checkpoint, wanted=page.isin("/cart", "/checkout"), kept="")
 
 
 ABANDONED_CARTS_SQL = """
