@@ -36,6 +36,13 @@ def time_bucket(ts_ms: str | Column, bucket_ms: int) -> Column:
     return ((t - F.pmod(t, F.lit(bucket_ms))) / F.lit(bucket_ms)).cast("long")
 
 
+def in_parts(df: DataFrame, *keys: str) -> DataFrame:
+    """Bring rows with equal ``keys`` together, in as many parts as
+    ``spark.sql.shuffle.partitions`` says. Without a number Spark merges parts up to a size
+    in bytes, which for rows of a few numbers is millions of them to sort in one task."""
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def with_position(
     df: DataFrame,
     keys: Sequence[str],
@@ -57,9 +64,9 @@ def with_position(
     """
     keys = list(keys)
     b = "_b"
-    d = df.withColumn(b, time_bucket(ts_ms, bucket_ms))
+    d = in_parts(df.withColumn(b, time_bucket(ts_ms, bucket_ms)), *keys, b)
     if distinct:
-        d = d.repartition(*[F.col(k) for k in keys], F.col(b)).dropDuplicates()
+        d = d.dropDuplicates()
     local = Window.partitionBy(*keys, b).orderBy(*order)
     d = d.withColumn("_lrn", F.row_number().over(local))
     by_key = Window.partitionBy(*keys) if keys else Window
