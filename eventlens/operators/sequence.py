@@ -85,7 +85,9 @@ def with_position(
     )
 
 
-def with_halo(df: DataFrame, seq: str, k: int, chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+def with_halo(
+    df: DataFrame, keys: Sequence[str], seq: str, k: int, chunk_rows: int = DEFAULT_CHUNK_ROWS
+) -> DataFrame:
     """Add ``_chunk`` and ``_halo``; rows whose next ``k`` successors start a new chunk
     are copied into that chunk with ``_halo = true``.
 
@@ -101,7 +103,7 @@ def with_halo(df: DataFrame, seq: str, k: int, chunk_rows: int = DEFAULT_CHUNK_R
     d = df.withColumn("_own", own).withColumn(
         CHUNK, F.explode(F.when(tail, F.array(F.col("_own"), F.col("_own") + 1)).otherwise(F.array(F.col("_own"))))
     )
-    return d.withColumn(HALO, F.col(CHUNK) != F.col("_own")).drop("_own")
+    return in_parts(d.withColumn(HALO, F.col(CHUNK) != F.col("_own")).drop("_own"), *keys, CHUNK)
 
 
 def chunk_window(keys: Sequence[str], seq: str):

@@ -31,7 +31,7 @@ def match_consecutive(
     true; matches may overlap. Each match is reported on its last row, with
     ``_rows``: the matched rows' ``seq``, ``id`` (``order[-1]``) and ``t`` (``ts_ms``),
     oldest first. With ``distinct``, repeated rows are removed on the way in."""
-    d = with_halo(with_position(df, [key], order, ts_ms, distinct=distinct), "seq", steps - 1, chunk_rows)
+    d = with_halo(with_position(df, [key], order, ts_ms, distinct=distinct), [key], "seq", steps - 1, chunk_rows)
     w = chunk_window([key], "seq")
     frame = w.rowsBetween(-(steps - 1), 0)
     d = d.withColumn("_n", F.count(F.when(F.col(flag), 1)).over(frame)).withColumn(
@@ -71,7 +71,7 @@ def small_then_large(
 ) -> DataFrame:
     """Adjacent pairs (in ``ts_ms, id`` order per key) where the first amount is below
     ``low``, the next above ``high`` and the gap at most ``within_ms``."""
-    d = with_halo(with_position(df, [key], [ts_ms, id_col], ts_ms), "seq", 1, chunk_rows)
+    d = with_halo(with_position(df, [key], [ts_ms, id_col], ts_ms), [key], "seq", 1, chunk_rows)
     w = chunk_window([key], "seq")
     d = d.withColumn("_pid", F.lag(id_col).over(w)).withColumn("_pt", F.lag(ts_ms).over(w)).withColumn(
         "_pa", F.lag(amount).over(w)

@@ -42,7 +42,7 @@ def running_user_profile(
 ) -> DataFrame:
     """For every click: the user's click count so far, previous click time and the
     URLs of the last ``recent`` clicks (oldest first, null URLs kept)."""
-    d = with_halo(_numbered(spark, root, ["click_id", "user_name", "url", "ts_ms"]), "seq", recent - 1, chunk_rows)
+    d = with_halo(_numbered(spark, root, ["click_id", "user_name", "url", "ts_ms"]), ["user_name"], "seq", recent - 1, chunk_rows)
     w = chunk_window(["user_name"], "seq")
     # The last ``recent`` URLs oldest first, null URLs kept; a user's first clicks have
     # fewer predecessors, so the array is cut to the ones that exist.
@@ -71,7 +71,7 @@ FROM c WINDOW w AS (PARTITION BY user_name ORDER BY ts_ms, click_id)
 
 
 def _frame_stats(spark: SparkSession, root: str, preceding: int, chunk_rows: int) -> DataFrame:
-    d = with_halo(_numbered(spark, root, ["click_id", "user_name", "ts_ms"]), "seq", preceding, chunk_rows)
+    d = with_halo(_numbered(spark, root, ["click_id", "user_name", "ts_ms"]), ["user_name"], "seq", preceding, chunk_rows)
     frame = chunk_window(["user_name"], "seq").rowsBetween(-preceding, 0)
     d = (
         d.withColumn("frame_rows", F.count(F.lit(1)).over(frame))
@@ -179,7 +179,7 @@ def expiring_last_url(
     spark: SparkSession, root: str, ttl_ms: int = 3_600_000, chunk_rows: int = DEFAULT_CHUNK_ROWS
 ) -> DataFrame:
     """The URL of the user's previous click, unless it is ``ttl_ms`` or more older."""
-    d = with_halo(_numbered(spark, root, ["click_id", "user_name", "url", "ts_ms"]), "seq", 1, chunk_rows)
+    d = with_halo(_numbered(spark, root, ["click_id", "user_name", "url", "ts_ms"]), ["user_name"], "seq", 1, chunk_rows)
     w = chunk_window(["user_name"], "seq")
     d = d.withColumn("_pu", F.lag("url").over(w)).withColumn("_pt", F.lag("ts_ms").over(w))
     last = F.when(F.col("ts_ms") - F.col("_pt") < ttl_ms, F.col("_pu"))

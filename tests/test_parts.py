@@ -2,11 +2,12 @@
 
 import pytest
 
-from eventlens.operators.sequence import with_position
+from eventlens.operators.sequence import with_halo, with_position
 from tests.test_streaming import _clicks, _stage
 
 PARTS = {
     "number_user_clicks": lambda d: with_position(d, ["user_name"], ["ts_ms", "click_id"], "ts_ms", distinct=True),
+    "moving_avg_rows": lambda d: with_halo(d, ["user_name"], "click_id", 3),
 }
 CLICKS = [(i, f"user{i % 50}", "/a", 60_000 * i) for i in range(1, 201)]  # made up for the test
 
