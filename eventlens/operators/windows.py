@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.operators.sequence import CHUNK, DEFAULT_BUCKET_MS, HALO, carried_max, with_time_halo
+from eventlens.operators.sequence import CHUNK, DEFAULT_BUCKET_MS, HALO, carried_max, in_parts, with_time_halo
 
 
 def seconds(n: float) -> str:
@@ -73,9 +73,9 @@ def session_ids(
     inside the (key, bucket) partitions the session window needs anyway.
     """
     bucket_ms = max(bucket_ms, gap_ms)
-    d = with_time_halo(df, ts_ms, gap_ms, bucket_ms)
+    d = in_parts(with_time_halo(df, ts_ms, gap_ms, bucket_ms), key, CHUNK)
     if distinct:
-        d = d.repartition(F.col(key), F.col(CHUNK)).dropDuplicates()
+        d = d.dropDuplicates()
     w = Window.partitionBy(key, CHUNK).orderBy(ts_ms)
     prev = F.lag(ts_ms).over(w)
     d = d.withColumn("_start", F.when(~F.col(HALO) & (prev.isNull() | (F.col(ts_ms) - prev > gap_ms)), F.col(ts_ms)))
