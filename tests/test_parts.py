@@ -2,7 +2,7 @@
 
 import pytest
 
-from eventlens.operators.lateness import split_late
+from eventlens.operators.lateness import arrival_watermark, split_late
 from eventlens.operators.sequence import with_halo, with_position
 from eventlens.operators.windows import session_ids
 from tests.test_streaming import _clicks, _stage
@@ -11,6 +11,7 @@ PARTS = {
     "number_user_clicks": lambda d: with_position(d, ["user_name"], ["ts_ms", "click_id"], "ts_ms", distinct=True),
     "moving_avg_rows": lambda d: with_halo(d, ["user_name"], "click_id", 3),
     "click_sessions": lambda d: session_ids(d, "user_name", "ts_ms", 5000, distinct=True),
+    "watermark_lag": lambda d: arrival_watermark(d, "ts_ms", ["arrival_ms", "click_id"], distinct=True),
     "late_click_split": lambda d: split_late(d, "ts_ms", ["arrival_ms", "click_id"], 10_000, 5_000, distinct=True),
 }
 CLICKS = [(i, f"user{i % 50}", "/a", 60_000 * i) for i in range(1, 201)]  # made up for the test
