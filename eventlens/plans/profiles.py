@@ -20,6 +20,7 @@ from eventlens.operators.sequence import (
     DEFAULT_CHUNK_ROWS,
     chunk_window,
     drop_halo,
+    in_parts,
     with_halo,
     with_position,
     with_time_halo,
@@ -117,7 +118,7 @@ def moving_avg_range(spark: SparkSession, root: str, span_ms: int = 3000) -> Dat
     spread over many tasks."""
     c = read_table(spark, root, "click_events").select("click_id", "user_name", "ts_ms")
     # Repeated clicks are removed inside the (user, bucket) partitions the frame needs.
-    d = with_time_halo(c, "ts_ms", span_ms).repartition("user_name", CHUNK).dropDuplicates()
+    d = in_parts(with_time_halo(c, "ts_ms", span_ms), "user_name", CHUNK).dropDuplicates()
     frame = Window.partitionBy("user_name", CHUNK).orderBy("ts_ms").rangeBetween(-span_ms, 0)
     d = d.withColumn("frame_rows", F.count(F.lit(1)).over(frame)).withColumn("_sum", F.sum("ts_ms").over(frame))
     return d.filter(~F.col(HALO)).select(

@@ -5,6 +5,7 @@ import pytest
 from eventlens.operators.lateness import arrival_watermark, split_late
 from eventlens.operators.sequence import with_halo, with_position
 from eventlens.operators.windows import session_ids
+from eventlens.plans import profiles
 from tests.test_streaming import _clicks, _stage
 
 PARTS = {
@@ -27,3 +28,8 @@ def test_operator_keeps_all_parts(spark, clicks_root, name):
     found = PARTS[name](spark.read.parquet(f"{clicks_root}/click_events.parquet"))
     assert found.count() == len(CLICKS)
     assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_moving_avg_range_keeps_all_parts(spark, clicks_root):
+    found = profiles.moving_avg_range(spark, clicks_root)
+    assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
