@@ -6,30 +6,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.operators.windows import session_ids, top_n
+from eventlens.session import fresh_dir
 from eventlens.tables import read_table
 
 
+def numbered_pages(clicks: DataFrame, out: str) -> DataFrame:
+    """``url`` and ``page``, a number that rises with the URL, of every page in ``clicks``.
+    They are written to ``out``, so that every use sees the same numbers."""
+    urls = clicks.select("url").where(F.col("url").isNotNull()).distinct().orderBy("url")
+    urls.withColumn("page", F.monotonically_increasing_id()).write.parquet(out)
+    return clicks.sparkSession.read.schema("url string, page long").parquet(out)
+
+
 def related_pages(spark: SparkSession, root: str, n: int = 5, gap_ms: int = 5000) -> DataFrame:
     """For each page, the ``n`` pages that share its visits most closely: visits with both
     pages over visits with either. A visit is a user's clicks without a gap over ``gap_ms``.
 
     Many visits see the same pages, so visits are first counted by their set of pages. Pages
     meet by a join on the set, each pair once, which Spark can split for sets of many pages.
+    Pairs hold the pages' numbers, in the order of their URLs, as URLs can be thousands of
+    characters long.
     """
     raw = read_table(spark, root, "click_events").select("click_id", "user_name", "url", "ts_ms")
-    visits = session_ids(raw, "user_name", "ts_ms", gap_ms, distinct=True).where(F.col("url").isNotNull())
-    seen = visits.groupBy("user_name", "session_start_ms").agg(F.sort_array(F.collect_set("url")).alias("urls"))
+    names = numbered_pages(raw, fresh_dir(spark, "pages"))
+    raw = raw.join(names, "url", "left").drop("url")
+    visits = session_ids(raw, "user_name", "ts_ms", gap_ms, distinct=True).where(F.col("page").isNotNull())
+    seen = visits.groupBy("user_name", "session_start_ms").agg(F.sort_array(F.collect_set("page")).alias("pages"))
     # Any one of the visits stands for the set.
-    sets = seen.groupBy("urls").agg(F.count(F.lit(1)).alias("visits"), F.min(F.struct("user_name", "session_start_ms")).alias("of"))
-    pages = sets.select("of", "visits", F.explode("urls").alias("url"))
-    pairs = pages.join(pages.select("of", F.col("url").alias("other")), "of").where(F.col("url") < F.col("other"))
-    shared = pairs.groupBy("url", "other").agg(F.sum("visits").alias("shared_visits"))
-    totals = pages.groupBy("url").agg(F.sum("visits").alias("n"))
-    shared = shared.join(totals, "url").join(totals.select(F.col("url").alias("other"), F.col("n").alias("n_other")), "other")
+    sets = seen.groupBy("pages").agg(F.count(F.lit(1)).alias("visits"), F.min(F.struct("user_name", "session_start_ms")).alias("of"))
+    pages = sets.select("of", "visits", F.explode("pages").alias("page"))
+    pairs = pages.join(pages.select("of", F.col("page").alias("other")), "of").where(F.col("page") < F.col("other"))
+    shared = pairs.groupBy("page", "other").agg(F.sum("visits").alias("shared_visits"))
+    totals = pages.groupBy("page").agg(F.sum("visits").alias("n"))
+    shared = shared.join(totals, "page").join(totals.select(F.col("page").alias("other"), F.col("n").alias("n_other")), "other")
     close = shared.withColumn("similarity", F.col("shared_visits") / (F.col("n") + F.col("n_other") - F.col("shared_visits")))
-    ways = F.array(F.struct("url", F.col("other").alias("related_url")), F.struct(F.col("other").alias("url"), F.col("url").alias("related_url")))
+    ways = F.array(F.struct("page", F.col("other").alias("related")), F.struct(F.col("other").alias("page"), F.col("page").alias("related")))
     both = close.select(F.inline(ways), "shared_visits", "similarity")
-    ranked = top_n(both, ["url"], [F.desc("similarity"), F.desc("shared_visits"), F.asc("related_url")], n)
+    ranked = top_n(both, ["page"], [F.desc("similarity"), F.desc("shared_visits"), F.asc("related")], n)
+    ranked = ranked.join(names, "page").join(names.toDF("related_url", "related"), "related")
     return ranked.select("url", "rank", "related_url", "shared_visits", "similarity")
 
 

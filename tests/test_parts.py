@@ -5,7 +5,7 @@ import pytest
 from eventlens.operators.lateness import arrival_watermark, split_late
 from eventlens.operators.sequence import with_halo, with_position
 from eventlens.operators.windows import session_ids
-from eventlens.plans import profiles
+from eventlens.plans import pages, profiles
 from tests.test_streaming import _clicks, _stage
 
 PARTS = {
@@ -33,3 +33,10 @@ def test_operator_keeps_all_parts(spark, clicks_root, name):
 def test_moving_avg_range_keeps_all_parts(spark, clicks_root):
     found = profiles.moving_avg_range(spark, clicks_root)
     assert found.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_page_numbers_rise_with_urls(spark, tmp_path):
+    urls = ["/b", "/é", None, "/a", "/b", " /z", "/B"]  # made up for the test
+    rows = spark.createDataFrame([(u,) for u in urls], "url string").repartition(3)
+    found = pages.numbered_pages(rows, str(tmp_path / "pages")).orderBy("page").collect()
+    assert [r.url for r in found] == [" /z", "/B", "/a", "/b", "/é"]
