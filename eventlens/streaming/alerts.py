@@ -57,7 +57,7 @@ def risky_orders(logins: DataFrame, orders: DataFrame, out: str, checkpoint: str
     tried = logins.select("user_name", "ts_ms", F.when(status == "fail", FAIL).when(status == "success", SUCCESS).otherwise(OTHER).alias("kind"),
                           "login_id", F.lit(None).cast("string").alias("order_id"))
     placed = orders.select("user_name", "ts_ms", F.lit(ORDER).alias("kind"), F.lit(0).cast("long").alias("login_id"), "order_id")
-    run_ordered([tried, placed], derive, out, checkpoint, kept="failures long")
+    run_ordered([tried, placed], derive, out, checkpoint, kept="failures long", key="user_name")
 
 
 RISKY_ORDERS_SQL = """
@@ -99,7 +99,7 @@ def url_threshold_alerts(clicks: DataFrame, rules: DataFrame, out: str, checkpoi
     seen = clicks.select("url", F.col("arrival_ms").alias("ts_ms"), F.col("click_id").alias("id"), F.lit(0).cast("long").alias("cnt"),
                          F.lit(False).alias("is_rule"))
     asked = rules.select("url", "ts_ms", F.col("rule_id").alias("id"), F.col("cnt").cast("long"), F.lit(True).alias("is_rule"))
-    run_ordered([seen, asked], derive, out, checkpoint, wanted=F.col("url").isNotNull(), kept="counted long")
+    run_ordered([seen, asked], derive, out, checkpoint, wanted=F.col("url").isNotNull(), kept="counted long", key="url")
 
 
 URL_THRESHOLD_ALERTS_SQL = """

@@ -46,7 +46,7 @@ def running_user_profile(clicks: DataFrame, out: str, checkpoint: str, recent: i
             event_time("prev_ms").alias("prev_ts"), "recent_urls")
         return facts, found, facts.where("last")
 
-    run_ordered(clicks.select(CLICK), derive, out, checkpoint, kept=NUMBERS)
+    run_ordered(clicks.select(CLICK), derive, out, checkpoint, kept=NUMBERS, key="user_name")
 
 
 def click_features(clicks: DataFrame, out: str, checkpoint: str, rows: int = 4, range_ms: int = 3_000,
@@ -73,7 +73,7 @@ def click_features(clicks: DataFrame, out: str, checkpoint: str, rows: int = 4,
             "avg_range_ms", F.expr("(ts_ms - first_ms) div seq").alias("mean_gap_ms"), "last_url")
         return facts, found, facts.where("last")
 
-    run_ordered(clicks.select(CLICK), derive, out, checkpoint, kept=NUMBERS)
+    run_ordered(clicks.select(CLICK), derive, out, checkpoint, kept=NUMBERS, key="user_name")
 
 
 CLICK_FEATURES_SQL = """
@@ -110,7 +110,7 @@ def cumulative_user_counts(clicks: DataFrame, out: str, checkpoint: str, size_ms
             F.count(F.lit(1)).alias("window_cnt"), F.max("seq").alias("total_cnt"))
         return facts, found.select("user_name", *_bounds(size_ms), "window_cnt", "total_cnt"), facts.where("last")
 
-    run_ordered(clicks.select(CLICK[:3]), derive, out, checkpoint, due=window_end(size_ms), kept=NUMBERS)
+    run_ordered(clicks.select(CLICK[:3]), derive, out, checkpoint, due=window_end(size_ms), kept=NUMBERS, key="user_name")
 
 
 def trimmed_window_counts(clicks: DataFrame, out: str, checkpoint: str, size_ms: int = 10_000, keep: int = 3) -> None:

@@ -83,7 +83,7 @@ def click_sessions(clicks: DataFrame, out: str, checkpoint: str, gap_s: int = 5)
             "user_name", event_time("start_ms").alias("session_start"), event_time(end).alias("session_end"), "cnt")
         return facts, found, facts.where(end >= now)
 
-    run_ordered(clicks.select("user_name", "ts_ms", "click_id"), derive, out, checkpoint, kept="start_ms long, cnt long")
+    run_ordered(clicks.select("user_name", "ts_ms", "click_id"), derive, out, checkpoint, kept="start_ms long, cnt long", key="user_name")
 
 
 def word_count_running(lines: DataFrame, out: str, checkpoint: str) -> None:
@@ -130,7 +130,7 @@ def login_failures(logins: DataFrame, out: str, checkpoint: str) -> None:
         return facts, found, facts.where("open")
 
     fail = F.coalesce(folded_status("status") == "fail", F.lit(False)).alias("fail")
-    run_ordered(logins.select("user_name", "ts_ms", "login_id", fail), derive, out, checkpoint, kept="")
+    run_ordered(logins.select("user_name", "ts_ms", "login_id", fail), derive, out, checkpoint, kept="", key="user_name")
 
 
 def fraud_alerts(txns: DataFrame, out: str, checkpoint: str, low: float = 1.0, high: float = 500.0,
@@ -149,7 +149,7 @@ def fraud_alerts(txns: DataFrame, out: str, checkpoint: str, low: float = 1.0, h
             F.col("small.amount").alias("small_amount"), F.col("amount").alias("large_amount"))
         return facts, found, facts.where(F.col("last") & (F.col("amount") < low) & (F.col("ts_ms") + within_ms >= now))
 
-    run_ordered(txns.select("account_id", "ts_ms", "txn_id", "amount"), derive, out, checkpoint, kept="")
+    run_ordered(txns.select("account_id", "ts_ms", "txn_id", "amount"), derive, out, checkpoint, kept="", key="account_id")
 
 
 def periodic_pv_report(clicks: DataFrame, out: str, checkpoint: str, wait_ms: int = 10_000) -> None:
@@ -169,7 +169,7 @@ def periodic_pv_report(clicks: DataFrame, out: str, checkpoint: str, wait_ms: in
         keep = facts.join(told, "user_name", "left").withColumn("open", F.col("open") & (F.col("seq") > F.coalesce("told", F.lit(0))))
         return facts, fired.select(F.col("key").alias("user_name"), event_time("report_ms").alias("report_time"), "pv"), keep.where("open or last")
 
-    run_ordered(clicks.select("user_name", "ts_ms", "click_id"), derive, out, checkpoint, kept=f"{NUMBERS}, open boolean")
+    run_ordered(clicks.select("user_name", "ts_ms", "click_id"), derive, out, checkpoint, kept=f"{NUMBERS}, open boolean", key="user_name")
 
 
 def reconciliation(payments: DataFrame, receipts: DataFrame, out: str, checkpoint: str,
@@ -194,4 +194,4 @@ def reconciliation(payments: DataFrame, receipts: DataFrame, out: str, checkpoin
     none = F.lit(None)
     p = payments.select("order_id", "ts_ms", F.lit(True).alias("is_payment"), "item", none.cast("string").alias("status"), none.cast("int").alias("amount"))
     r = receipts.select("order_id", "ts_ms", F.lit(False).alias("is_payment"), none.cast("string").alias("item"), "status", "amount")
-    run_ordered([p, r], derive, out, checkpoint, kept="")
+    run_ordered([p, r], derive, out, checkpoint, kept="", key="order_id")
