@@ -5,9 +5,10 @@ the bucket's least hash and the ten bits after them. Runs of registers form band
 documents that agree on a whole band meet. Instead of all pairs of such a group, each
 member is compared with the group's first document only. Members that this leaves apart
 can still be alike: those pairs are found by prefix filtering, which is exact, since two
-alike sets must share one of the first few elements in any common order. Their registers
-are compared first, with the share of chance collisions taken out, and every link is
-confirmed on the full shingle sets.
+alike sets must share one of the first few elements in any common order. Near copies of one
+text share these even when too many words differ, so that parity bits of both sets must
+agree as well. Their registers are compared next, with the share of chance collisions taken
+out, and every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ MISSED = 2e-7
 """Lower similarities use the first registers of each band only, so few that no more pairs are missed."""
 SLACK = 0.15
 """An estimate from 280 registers is off by more than this with a chance below 2e-9."""
+PARITY_LONGS = 8
+"""64-bit numbers of parity bits for each set; sets of some thousand shingles fill them and are told apart later."""
 
 _BUCKETS = BANDS * ROWS
 _SEEDS = mix64(np.arange(1, 2 * _BUCKETS + 1, dtype=np.uint64)).astype(np.uint32)
@@ -60,6 +63,13 @@ def registers(shingles: np.ndarray) -> np.ndarray:
     return ((32 - exponent).astype(np.uint16) << MANTISSA) | kept.astype(np.uint16)
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """For each of the bits, whether an odd number of shingles falls on it. Two sets differ in at
+    least as many shingles as bits: each shingle that only one of them has flips one bit."""
+    counts = np.bincount((shingles % np.uint64(64 * PARITY_LONGS)).astype(np.int64), minlength=64 * PARITY_LONGS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _chance() -> float:
     """How often registers of unrelated sets agree: the squared odds of every register value."""
     edges = np.concatenate([2.0**-k * (1 + np.arange(1 << MANTISSA) / (1 << MANTISSA)) for k in range(33, 0, -1)])
@@ -113,14 +123,14 @@ def _bands(sketches: DataFrame, rows: int) -> DataFrame:
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Compare the full shingle sets of pairs ``a``, ``b``. Adds ``linked``, ``n`` (the size of a's set) and ``prefix``:
-    the first elements of a's set when the shingles that b lacks come first. Of two sets
+    """Compare the full shingle sets of pairs ``a``, ``b``. Adds ``linked``, ``n`` (the size of a's set), ``bits`` (its
+    parity bits) and ``prefix``: the first elements of a's set when the shingles that b lacks come first. Of two sets
     alike enough, both compared with the same b, the prefixes share an element."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_text, last = None, np.zeros(0, np.uint64)
         for batch in batches:
-            linked, prefixes, sizes = [], [], []
+            linked, prefixes, sizes, bits = [], [], [], []
             for mine, other in zip(shingle_sets(batch.column(2), size), batch.column(3)):
                 if last_text is None or not other.equals(last_text):
                     last_text, last = other, next(shingle_sets(pa.array([other.as_py()], pa.string()), size))
@@ -131,15 +141,16 @@ def _confirm(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Dat
                 both = int(shared.sum())
                 linked.append(100 * both >= percent * (len(mine) + len(last) - both))
                 sizes.append(len(mine))
+                bits.append(parity(mine))
                 length = len(mine) - -(-percent * len(mine) // 100) + 1
                 prefixes.append(np.concatenate([mine[~shared], mine[shared]])[:length].view(np.int64))
             yield pa.record_batch(
                 [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(prefixes, pa.list_(pa.int64())),
-                 pa.array(sizes, pa.int64())], ["a", "b", "linked", "prefix", "n"])
+                 pa.array(sizes, pa.int64()), pa.array(bits, pa.list_(pa.int64()))], ["a", "b", "linked", "prefix", "n", "bits"])
 
     first, second = texts.toDF("a", "text_a"), texts.toDF("b", "text_b")
     both = pairs.select("a", "b").join(first, "a").join(second, "b").select("a", "b", "text_a", "text_b")
-    return both.mapInArrow(run, "a long, b long, linked boolean, prefix array<long>, n long")
+    return both.mapInArrow(run, "a long, b long, linked boolean, prefix array<long>, n long, bits array<long>")
 
 
 def _likely(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -195,12 +206,14 @@ def near_duplicates(docs: DataFrame, percent: int = 85, size: int = 5) -> DataFr
         "b", "a", "n", F.coalesce("c", "a").alias("c"), F.posexplode("prefix").alias("place", "element"))
     mixed = own.groupBy("b", "element").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low < high")
     # At most one first document for each band; two members meet at the least they share only.
-    heads = compared.groupBy("a").agg(F.collect_set("b").alias("heads"))
+    heads = compared.groupBy("a").agg(F.collect_set("b").alias("heads"), F.first("bits").alias("bits"))
     own = stage(own.join(mixed.select("b", "element"), ["b", "element"]).join(heads, "a"), "shared")
-    right = own.select("b", "element", *(F.col(x).alias(f"{x}2") for x in ("a", "c", "n", "place", "heads")))
+    right = own.select("b", "element", *(F.col(x).alias(f"{x}2") for x in ("a", "c", "n", "place", "heads", "bits")))
     # Sets of these sizes must share so many elements that both have one this early.
     needed = f"({percent} * (n + n2) + {99 + percent}) div {100 + percent}"
     early = f"c < c2 and place <= n - {needed} and place2 <= n2 - {needed}"
+    # What only one of them has may not be more than this.
+    early += f" and {' + '.join(f'bit_count(bits[{i}] ^ bits2[{i}])' for i in range(PARITY_LONGS))} <= n + n2 - 2 * ({needed})"
     early += " and b = array_min(array_intersect(heads, heads2))"
     more = own.join(right, ["b", "element"]).where(early).select("a", F.col("a2").alias("b")).distinct()
     likely = stage(_likely(more, firsts, percent), "likely")

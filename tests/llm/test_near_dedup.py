@@ -2,6 +2,7 @@ import itertools
 import random
 import re
 
+from eventlens.llm import near_dedup
 from eventlens.llm.id_filter import split_by_ids
 from eventlens.llm.near_dedup import drop_near_duplicates, near_duplicates
 
@@ -89,3 +90,21 @@ def test_rows_are_told_apart_by_id(spark):
     found, left = {r.id for r in among.collect()}, {r.id for r in apart.collect()}
     assert {i for i in range(7, 5000, 7)} <= found and len(found) < 800 and None in left
     assert len(found) + len(left) == 5000
+
+
+def test_edited_copies_of_one_text_do_not_all_meet(spark, monkeypatch):
+    # Invented words: every copy has three words of its own, too many for any two to be alike.
+    rnd = random.Random(11)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(60):
+        t = list(base)
+        for at in (5, 55, 105):
+            t[at + rnd.randrange(40)] = f"own{i}"
+        rows.append((i, " ".join(t)))
+    met = []
+    likely = near_dedup._likely
+    monkeypatch.setattr(near_dedup, "_likely", lambda pairs, *rest: met.append(pairs.count()) or likely(pairs, *rest))
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == brute_force(rows)
+    assert met[0] < len(rows)
