@@ -124,4 +124,4 @@ def trimmed_window_counts(clicks: DataFrame, out: str, checkpoint: str, size_ms:
             F.array_sort(F.collect_list(last))["url"].alias("kept_urls"))
         return rows, found.select("user_name", *_bounds(size_ms), "cnt_all", "cnt_kept", "kept_urls"), None
 
-    run_ordered(clicks.select(CLICK), derive, out, checkpoint, due=window_end(size_ms))
+    run_ordered(clicks.select(CLICK), derive, out, checkpoint, due=window_end(size_ms), key=["user_name", "due_ms"])

@@ -3,6 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from eventlens.streaming import histories
 from eventlens.streaming.ordered import run_ordered
 from tests.test_streaming import CLICK_BATCHES, _dirs, _stage, _stream
 
@@ -19,3 +20,21 @@ def test_rows_are_shuffled_once_by_key(spark, tmp_path):
 
     run_ordered(_stream(spark, src, "click_events"), derive, out, chk, key="user_name")
     assert [p.count("Exchange hashpartitioning") for p in plans] == [1] * len(CLICK_BATCHES)
+
+
+def test_trimmed_windows_shuffle_clicks_once(spark, tmp_path, monkeypatch):
+    src, _ = _stage(spark, tmp_path, "click_events", CLICK_BATCHES)
+    out, chk = _dirs(tmp_path, "trimmed")
+    plans = []
+
+    def run(stream, derive, *args, **more):
+        def planned(rows, since, now):
+            derived = derive(rows, since, now)
+            plans.append(derived[1]._jdf.queryExecution().executedPlan().toString())
+            return derived
+
+        run_ordered(stream, planned, *args, **more)
+
+    monkeypatch.setattr(histories, "run_ordered", run)
+    histories.trimmed_window_counts(_stream(spark, src, "click_events"), out, chk)
+    assert [p.count("Exchange hashpartitioning") for p in plans] == [1] * len(CLICK_BATCHES)
