@@ -38,3 +38,19 @@ def test_trimmed_windows_shuffle_clicks_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(histories, "run_ordered", run)
     histories.trimmed_window_counts(_stream(spark, src, "click_events"), out, chk)
     assert [p.count("Exchange hashpartitioning") for p in plans] == [1] * len(CLICK_BATCHES)
+
+
+def test_few_rows_make_few_files(spark, tmp_path):
+    # Made-up clicks of 100 users.
+    clicks = [(i, f"user{i}", "/a", 1_000 * i, 1_000 * i) for i in range(100)]
+    src, _ = _stage(spark, tmp_path, "click_events", [clicks, [(100, "last", "/a", 900_000, 900_000)]])
+    out, chk = _dirs(tmp_path, "few")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        histories.running_user_profile(_stream(spark, src, "click_events"), out, chk)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert spark.read.parquet(out).count() == 100
+    for part in ("kept", "results"):
+        assert all(len(list(batch.glob("part-*"))) <= 8 for batch in (tmp_path / "few-chk" / part).iterdir())
